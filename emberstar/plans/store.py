@@ -1,0 +1,144 @@
+"""Versioned table locations with an append-only publish log.
+
+Each table version is a folder ``{root}/{table}/{version}``. A version is
+published by appending one row to the log (``{root}/_log``) only after its
+write has finished, so a reader never takes a half-written folder for a
+table. A multi-step load records each finished step under its run name and
+makes its versions current with one final ``commit`` row; readers resolve
+tables through committed runs only, so an unfinished load leaves the tables
+they see unchanged, and a restarted load finds the steps it already did.
+
+The log is a handful of tiny Parquet files read on the driver; it assumes one
+writer per root at a time.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberstar.sinks.files import reads_path
+
+_LOG_SCHEMA = "seq bigint, run string, table string, location string, kind string"
+
+
+@dataclass(frozen=True)
+class Entry:
+    seq: int
+    run: str
+    table: str
+    location: str
+    kind: str
+
+
+class TableStore:
+    """Tables kept as versioned folders below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_log"
+        self._entries: list[Entry] | None = None
+
+    # -- log ---------------------------------------------------------------
+    def entries(self) -> list[Entry]:
+        """The log, read once per store object and kept current by its own appends."""
+        if self._entries is None:
+            self._entries = self._read_log()
+        return list(self._entries)
+
+    def _read_log(self) -> list[Entry]:
+        try:
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return []
+            raise
+        return sorted((Entry(**r.asDict()) for r in rows), key=lambda e: e.seq)
+
+    def _append(self, run: str, table: str, location: str, kind: str) -> None:
+        entries = self.entries()
+        seq = (entries[-1].seq + 1) if entries else 1
+        row = [(seq, run, table, location, kind)]
+        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.log_path
+        )
+        self._entries = entries + [Entry(*row[0])]
+
+    # -- locations -----------------------------------------------------------
+    def location(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/{version}"
+
+    def committed_runs(self) -> list[str]:
+        return [e.run for e in self.entries() if e.kind == "commit"]
+
+    def is_committed(self, run: str) -> bool:
+        return run in self.committed_runs()
+
+    def done_in_run(self, run: str) -> dict[str, str]:
+        """Tables already published by ``run``: name to location."""
+        return {e.table: e.location for e in self.entries() if e.run == run and e.kind == "step"}
+
+    def current_location(self, table: str) -> str | None:
+        """Location of the newest version of ``table`` written by a committed run."""
+        entries = self.entries()
+        order = {e.run: e.seq for e in entries if e.kind == "commit"}
+        best = None
+        for e in entries:
+            if e.kind == "step" and e.table == table and e.run in order:
+                if best is None or order[e.run] > order[best.run] or (
+                    order[e.run] == order[best.run] and e.seq > best.seq
+                ):
+                    best = e
+        return best.location if best else None
+
+    def read(self, table: str, location: str | None = None) -> DataFrame | None:
+        loc = location or self.current_location(table)
+        if loc is None:
+            return None
+        return self.spark.read.option("basePath", loc).parquet(loc)
+
+    # -- writes --------------------------------------------------------------
+    def write_step(
+        self,
+        run: str,
+        table: str,
+        df: DataFrame,
+        partition_cols: tuple[str, ...] = (),
+    ) -> str:
+        """Write ``df`` as ``table``'s version for ``run`` and record the step.
+
+        An unfinished earlier attempt of the same step is overwritten; the
+        step counts as done only once the log row is appended after the write.
+        """
+        loc = self.location(table, run)
+        if reads_path(df, loc):
+            raise ValueError(f"refusing to overwrite {loc}: the same plan reads it")
+        writer = df.write.mode("overwrite")
+        if partition_cols:
+            writer = df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(
+                *partition_cols
+            )
+        writer.parquet(loc)
+        self._append(run, table, loc, "step")
+        return loc
+
+    def record_step(self, run: str, table: str, location: str) -> None:
+        """Record a table version written elsewhere (for example by a streaming sink)."""
+        self._append(run, table, location, "step")
+
+    def commit(self, run: str) -> None:
+        """Make every table version of ``run`` current for readers."""
+        self._append(run, "", "", "commit")
+
+    def publish(self, run: str, table: str, df: DataFrame, partition_cols: tuple[str, ...] = ()) -> DataFrame:
+        """Write, record and commit one table version; return it read back."""
+        loc = self.write_step(run, table, df, partition_cols)
+        self.commit(run)
+        return self.read(table, loc)
+
+
+def count_rows(df: DataFrame) -> int:
+    return df.select(F.count(F.lit(1))).collect()[0][0]
