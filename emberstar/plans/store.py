@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberstar.sinks.files import reads_path
+from emberstar.sinks.files import clustered_for_write, reads_path
 
 _LOG_SCHEMA = "seq bigint, run string, table string, location string, kind string"
 
@@ -118,7 +118,7 @@ class TableStore:
             raise ValueError(f"refusing to overwrite {loc}: the same plan reads it")
         writer = df.write.mode("overwrite")
         if partition_cols:
-            writer = df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(
+            writer = clustered_for_write(df, partition_cols).write.mode("overwrite").partitionBy(
                 *partition_cols
             )
         writer.parquet(loc)

@@ -52,7 +52,7 @@ def write_partitioned(
     if df.isEmpty():
         return False
     cols = list(partition_cols)
-    out = df.hint("rebalance", *cols) if cols else df
+    out = clustered_for_write(df, cols)
     writer = out.write.format(fmt)
     if mode == "append":
         writer = writer.mode("append")
@@ -64,6 +64,20 @@ def write_partitioned(
     return True
 
 
+def clustered_for_write(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rebalance rows on the partition columns before a partitioned write.
+
+    Each output partition then comes from few tasks, so it is written as few
+    files. The initial task count is the cluster's default parallelism, which
+    spreads many small partitions (one per day) over every core; adaptive
+    execution still splits a partition that outgrows the advisory size, so a
+    hot day never lands in one task.
+    """
+    if not cols:
+        return df
+    return df.hint("rebalance", df.sparkSession.sparkContext.defaultParallelism, *cols)
+
+
 def write_table_files(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a whole unpartitioned table to a fresh ``path`` (overwriting an unfinished attempt)."""
     if reads_path(df, path):
