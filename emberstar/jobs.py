@@ -44,7 +44,7 @@ from emberstar.plans.stage import (
     with_hash_keys,
 )
 from emberstar.plans.store import TableStore
-from emberstar.plans.warehouse import DailyLoad, load_warehouse as run_load
+from emberstar.plans.warehouse import DailyLoad, StarFrames, load_warehouse as run_load, star_frames
 from emberstar.schema import (
     BATTALION_ATTRS,
     DIMENSION_ATTRS,
@@ -211,7 +211,7 @@ def incremental_refine(spark: SparkSession, folder: str) -> DataFrame:
 # -- staging -----------------------------------------------------------------------
 def _staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
     store = TableStore(spark, scratch_path(spark, "staging"))
-    load = DailyLoad(spark, _extract(spark, folder), store, utc_now_seconds())
+    load = DailyLoad(spark, _extract(spark, folder), store, utc_now_seconds(), keep_refined=False)
     load.run(until="stage")
     return store.read(name, store.done_in_run(load.run_id)[name])
 
@@ -321,14 +321,25 @@ def rerun_idempotent_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("dim_district")
 
 
+def _star(spark: SparkSession, folder: str) -> StarFrames:
+    """The load's star schema over the extract, as plans (nothing written)."""
+    return star_frames(
+        spark,
+        _extract(spark, folder),
+        utc_now_seconds(),
+        table(spark, folder, "dim_battalion_prior"),
+        table(spark, folder, "dim_district_prior"),
+    )
+
+
 def sql_transform(spark: SparkSession, folder: str) -> DataFrame:
     """The configurable fact query over staged incidents, dimensions and calendar."""
-    store = _load(spark, folder)
+    star = _star(spark, folder)
     views = {
-        "staged_incidents": store.read("staged_incidents"),
-        "dim_battalion": store.read("dim_battalion"),
-        "dim_district": store.read("dim_district"),
-        "dim_date": store.read("dim_date"),
+        "staged_incidents": star.staged_incidents,
+        "dim_battalion": star.dim_battalion,
+        "dim_district": star.dim_district,
+        "dim_date": star.dim_date,
     }
     return run_sql(spark, views, FACT_KEYS_SQL)
 
@@ -361,41 +372,39 @@ def lookup_date_key_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """District attributes on each fact row by surrogate key."""
-    store = _load(spark, folder)
-    out = join_dim(store.read("fact").select("id", "sk_district"), store.read("dim_district"),
-                   "sk_district", DISTRICT_ATTRS)
+    star = _star(spark, folder)
+    out = join_dim(star.fact.select("id", "sk_district"), star.dim_district, "sk_district", DISTRICT_ATTRS)
     return out.select("id", "sk_district", *DISTRICT_ATTRS)
 
 
 def report_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per neighborhood district."""
-    store = _load(spark, folder)
-    return reports.count_by_district(store.read("fact"), store.read("dim_district"))
+    star = _star(spark, folder)
+    return reports.count_by_district(star.fact, star.dim_district)
 
 
 def report_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per city."""
-    store = _load(spark, folder)
-    return reports.count_by_city(store.read("fact"), store.read("dim_district"))
+    star = _star(spark, folder)
+    return reports.count_by_city(star.fact, star.dim_district)
 
 
 def report_by_battalion(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per battalion and station area."""
-    store = _load(spark, folder)
-    return reports.count_by_battalion(store.read("fact"), store.read("dim_battalion"))
+    star = _star(spark, folder)
+    return reports.count_by_battalion(star.fact, star.dim_battalion)
 
 
 def report_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per calendar year and quarter."""
-    store = _load(spark, folder)
-    return reports.count_by_quarter(store.read("fact"), store.read("dim_date"))
+    star = _star(spark, folder)
+    return reports.count_by_quarter(star.fact, star.dim_date)
 
 
 def battalion_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per battalion and calendar year."""
-    store = _load(spark, folder)
-    return reports.battalion_year_matrix(store.read("fact"), store.read("dim_battalion"),
-                                         store.read("dim_date"))
+    star = _star(spark, folder)
+    return reports.battalion_year_matrix(star.fact, star.dim_battalion, star.dim_date)
 
 
 # -- quality -------------------------------------------------------------------------

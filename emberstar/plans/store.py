@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberstar.sinks.files import clustered_for_write, reads_path
+from emberstar.sinks.files import clustered_for_write, partition_write_scope, reads_path
 
 _LOG_SCHEMA = "seq bigint, run string, table string, location string, kind string"
 
@@ -121,7 +121,8 @@ class TableStore:
             writer = clustered_for_write(df, partition_cols).write.mode("overwrite").partitionBy(
                 *partition_cols
             )
-        writer.parquet(loc)
+        with partition_write_scope(self.spark):
+            writer.parquet(loc)
         self._append(run, table, loc, "step")
         return loc
 

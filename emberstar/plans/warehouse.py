@@ -33,9 +33,11 @@ from emberstar.plans.stage import (
 )
 from emberstar.plans.store import TableStore
 from emberstar.schema import (
+    BATTALION_ATTRS,
     BATTALION_KEY,
     DIM_BATTALION_SCHEMA,
     DIM_DISTRICT_SCHEMA,
+    DISTRICT_ATTRS,
     DISTRICT_KEY,
     PARTITION_COLS,
 )
@@ -69,7 +71,12 @@ def run_name(load_time: datetime) -> str:
 
 
 class DailyLoad:
-    """One daily load into ``store``; ``run(until=...)`` may stop after any step."""
+    """One daily load into ``store``; ``run(until=...)`` may stop after any step.
+
+    With ``keep_refined=False`` the refined rows are not written; later steps
+    refine the raw extract on the fly (the same rows, since refining is a
+    projection with the run's fixed load time).
+    """
 
     def __init__(
         self,
@@ -80,8 +87,10 @@ class DailyLoad:
         prior_battalion: DataFrame | None = None,
         prior_district: DataFrame | None = None,
         spec: LoadSpec = LoadSpec(),
+        keep_refined: bool = True,
     ):
         self.spark = spark
+        self.keep_refined = keep_refined
         self.raw = raw
         self.store = store
         self.load_time = whole_seconds(load_time)
@@ -98,6 +107,8 @@ class DailyLoad:
         }
 
     def _table(self, name: str) -> DataFrame:
+        if name == "refined" and not self.keep_refined:
+            return refine(self.raw, self.spec.date_col, self.load_time)
         done = self.store.done_in_run(self.run_id)
         return self.store.read(name, done[name])
 
@@ -132,6 +143,8 @@ class DailyLoad:
         }[step]
         if step == "calendar" and self.before["dim_date"] is not None:
             return True
+        if step == "refine" and not self.keep_refined:
+            return True
         return all(t in done for t in tables)
 
     def _write(self, table: str, df: DataFrame, partition_cols: tuple[str, ...] = ()) -> None:
@@ -144,8 +157,14 @@ class DailyLoad:
     def _do_land(self) -> None:
         refined = self._table("refined")
         self._write("landing_incidents", staged_incidents(refined))
-        self._write("landing_battalion", battalion_members(refined))
-        self._write("landing_district", district_members(refined))
+        # Both member tables come from one scan: the distinct attribute
+        # combinations are few (members, not rows) and kept for the two writes.
+        combos = refined.select(*BATTALION_ATTRS, *DISTRICT_ATTRS).distinct().persist()
+        try:
+            self._write("landing_battalion", battalion_members(combos))
+            self._write("landing_district", district_members(combos))
+        finally:
+            combos.unpersist()
 
     def _do_stage(self) -> None:
         for name, key, nulls in (
@@ -209,3 +228,41 @@ def load_warehouse(
     """Run (or resume) the daily load; return the committed fact, or None when stopped early."""
     load = DailyLoad(spark, raw, store, load_time, prior_battalion, prior_district, spec)
     return load.run(until=until)
+
+
+@dataclass(frozen=True)
+class StarFrames:
+    """The tables of one load as DataFrames: staged incidents, dimensions, calendar, fact."""
+
+    staged_incidents: DataFrame
+    dim_battalion: DataFrame
+    dim_district: DataFrame
+    dim_date: DataFrame
+    fact: DataFrame
+
+
+def star_frames(
+    spark: SparkSession,
+    raw: DataFrame,
+    load_time: datetime | None = None,
+    prior_battalion: DataFrame | None = None,
+    prior_district: DataFrame | None = None,
+    spec: LoadSpec = LoadSpec(),
+) -> StarFrames:
+    """The star schema a load would publish, as plans, without writing anything.
+
+    For reports and checks over one extract: the batch is refined, staged and
+    keyed exactly as ``DailyLoad`` does into an empty store, so the fact
+    equals the one a load publishes. Only the dimension checks (one tuple per
+    new key, the prior maximum key) run eagerly; everything else stays lazy
+    and Catalyst prunes what a report does not read.
+    """
+    refined = refine(raw, spec.date_col, whole_seconds(load_time))
+    staged = staged_incidents(refined)
+    prior_b = prior_battalion if prior_battalion is not None else spark.createDataFrame([], DIM_BATTALION_SCHEMA)
+    prior_d = prior_district if prior_district is not None else spark.createDataFrame([], DIM_DISTRICT_SCHEMA)
+    dim_b = load_dimension(prior_b, battalion_members(refined), BATTALION_KEY, "sk_battalion")
+    dim_d = load_dimension(prior_d, district_members(refined), DISTRICT_KEY, "sk_district")
+    cal = build_calendar(spark, spec.calendar_start, spec.calendar_end)
+    fact = build_fact(staged, dim_b, dim_d, cal, date_col="incident_date", drop_repeats=False)
+    return StarFrames(staged, dim_b, dim_d, cal, fact)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -60,7 +61,8 @@ def write_partitioned(
         writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
     if cols:
         writer = writer.partitionBy(*cols)
-    writer.save(path)
+    with partition_write_scope(df.sparkSession):
+        writer.save(path)
     return True
 
 
@@ -68,16 +70,37 @@ def clustered_for_write(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rebalance rows on the partition columns before a partitioned write.
 
     Each output partition then comes from few tasks, so it is written as few
-    files. The initial task count is the cluster's default parallelism, which
-    spreads many small partitions (one per day) over every core; adaptive
-    execution still splits a partition that outgrows the advisory size, so a
-    hot day never lands in one task.
+    files. The task count is the cluster's default parallelism, which spreads
+    many small partitions (one per day) over every core; adaptive execution
+    still splits a partition that outgrows the advisory size, so a hot day
+    never lands in one task. Run the write inside ``partition_write_scope``.
     """
     if not cols:
         return df
     return df.hint("rebalance", df.sparkSession.sparkContext.defaultParallelism, *cols)
 
 
+@contextmanager
+def partition_write_scope(spark: SparkSession):
+    """Keep a partitioned write's rebalance at full parallelism.
+
+    Writing one folder per day costs a fixed amount per file, so the tasks
+    that write them should not be merged into a few by adaptive coalescing;
+    splitting oversized partitions stays on. The setting is restored after
+    the write.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def write_table_files(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a whole unpartitioned table to a fresh ``path`` (overwriting an unfinished attempt)."""
     if reads_path(df, path):
