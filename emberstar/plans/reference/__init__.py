@@ -22,3 +22,17 @@ def names() -> list[str]:
 def reference_sql(name: str) -> str:
     """The reference SQL text of job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+_OPEN = "without_load_time"
+
+
+def names_without_load_time() -> list[str]:
+    """Jobs whose reference SQL leaves out ``date_load`` (chosen when the job runs)."""
+    folder = resources.files(__package__).joinpath(_OPEN)
+    return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def reference_sql_without_load_time(name: str) -> str:
+    """The reference SQL of job ``name``, returning every column but ``date_load``."""
+    return resources.files(__package__).joinpath(_OPEN, f"{name}.sql").read_text()
