@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emberstar.functions.hashing import hash_expr
-from emberstar.operators.columns import conform_schema
+from emberstar.operators.columns import choose_columns, conform_schema
 from emberstar.operators.merge import upsert
 from emberstar.schema import (
     BATTALION_ATTRS,
@@ -17,6 +19,73 @@ from emberstar.schema import (
 )
 
 
+@dataclass(frozen=True)
+class HashSpec:
+    """A hash key column ``name`` over ``cols`` (in that order)."""
+
+    name: str
+    cols: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """One table split out of a wide table.
+
+    ``include`` wins over ``exclude`` when both are non-empty; with neither,
+    every column is kept. ``hash_keys`` are added before any table is
+    projected, so every table may select any of them. ``key`` is the column
+    the table is upserted by.
+    """
+
+    name: str
+    key: str
+    include: tuple[str, ...] = ()
+    exclude: tuple[str, ...] = ()
+    hash_keys: tuple[HashSpec, ...] = ()
+
+
+def split_tables(
+    df: DataFrame, specs: Sequence[TableSpec], null_safe: bool = False
+) -> dict[str, DataFrame]:
+    """Split one wide table into distinct tables linked by hash keys.
+
+    All hash keys of all specs are computed first, on the full rows; then
+    each table keeps its columns (``choose_columns``) and drops exact repeats.
+    Raises ``ValueError`` for a spec naming no key or an unknown column.
+    """
+    keyed = df
+    for spec in specs:
+        for h in spec.hash_keys:
+            keyed = keyed.withColumn(h.name, hash_expr(list(h.cols), null_safe=null_safe))
+    out = {}
+    for spec in specs:
+        if not spec.key:
+            raise ValueError(f"table {spec.name!r} names no key")
+        cols = choose_columns(keyed.columns, spec.include, spec.exclude)
+        missing = [c for c in cols + [spec.key] if c not in keyed.columns]
+        if missing:
+            raise ValueError(f"table {spec.name!r} names unknown columns {missing}")
+        out[spec.name] = keyed.select(*cols).distinct()
+    return out
+
+
+# The incident model's split: the detail table keyed by id, and the two member
+# tables keyed by their hash keys.
+INCIDENT_TABLES = (
+    TableSpec(
+        name="incidents",
+        key="id",
+        exclude=tuple(BATTALION_ATTRS + DISTRICT_ATTRS + ["source_file", "extract_day"]),
+        hash_keys=(
+            HashSpec(DISTRICT_KEY, tuple(DISTRICT_ATTRS)),
+            HashSpec(BATTALION_KEY, tuple(BATTALION_ATTRS)),
+        ),
+    ),
+    TableSpec(name="battalion", key=BATTALION_KEY, include=(BATTALION_KEY, *BATTALION_ATTRS)),
+    TableSpec(name="district", key=DISTRICT_KEY, include=(DISTRICT_KEY, *DISTRICT_ATTRS)),
+)
+
+
 def with_hash_keys(df: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add ``id_battalion`` and ``id_district`` to every row.
 

@@ -180,3 +180,22 @@ def test_lookup_date_key_exact_and_by_day(spark):
     by_day = {r.id: r.sk_date for r in lookup_date_key(df, cal, "t", by_day=True).collect()}
     assert exact == {1: 6634, 2: None, 3: None, 4: None}
     assert by_day == {1: 6634, 2: 6635, 3: None, 4: None}
+
+
+def test_split_tables_hashes_before_projecting(spark):
+    from emberstar.plans.stage import INCIDENT_TABLES, HashSpec, TableSpec, split_tables
+
+    rows = [(1, "B01", "01", "N", "A", "1"), (1, "B01", "01", "N", "A", "1"), (2, "B01", None, None, "A", "1")]
+    df = spark.createDataFrame(rows, "id int, battalion string, station_area string, "
+                               "neighborhood_district string, city string, zipcode string")
+    out = split_tables(df, INCIDENT_TABLES)
+    assert out["incidents"].columns == ["id", "id_district", "id_battalion"]
+    assert out["incidents"].count() == 2
+    assert {r.id_battalion for r in out["battalion"].collect()} == {
+        "7abb738be04d8c26914542c6104199b0",
+        "23a6b509f8c9523a8ae3772ee4f4302b",
+    }
+    with pytest.raises(ValueError):
+        split_tables(df, [TableSpec(name="bad", key="", include=("id",))])
+    with pytest.raises(ValueError):
+        split_tables(df, [TableSpec(name="bad", key="id", include=("nope",), hash_keys=(HashSpec("k", ("id",)),))])
