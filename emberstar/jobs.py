@@ -183,8 +183,8 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
-    """Spread of refined rows over day partitions, per year."""
-    return quality.partition_skew(_written_refined(spark, folder))
+    """Spread of refined rows over day partitions, per year (partition values as written)."""
+    return quality.partition_skew(_refined_rows(spark, folder))
 
 
 def register_refined(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,19 +274,38 @@ def _load(spark: SparkSession, folder: str) -> TableStore:
     return _loaded(spark, folder)
 
 
+def _loaded_without_refined(spark: SparkSession, folder: str, until: str | None = None) -> tuple[TableStore, str]:
+    """Run the load (not writing the refined dataset) into a fresh store."""
+    store = TableStore(spark, scratch_path(spark, "warehouse"))
+    load = DailyLoad(
+        spark,
+        _extract(spark, folder),
+        store,
+        utc_now_seconds(),
+        table(spark, folder, "dim_battalion_prior"),
+        table(spark, folder, "dim_district_prior"),
+        keep_refined=False,
+    )
+    load.run(until=until)
+    return store, load.run_id
+
+
 def load_dim_battalion(spark: SparkSession, folder: str) -> DataFrame:
     """The battalion dimension after the load: prior members plus new keyed members."""
-    return _load(spark, folder).read("dim_battalion")
+    store, run = _loaded_without_refined(spark, folder, until="dim_battalion")
+    return store.read("dim_battalion", store.done_in_run(run)["dim_battalion"])
 
 
 def load_dim_district(spark: SparkSession, folder: str) -> DataFrame:
     """The district dimension after the load: prior members plus new keyed members."""
-    return _load(spark, folder).read("dim_district")
+    store, run = _loaded_without_refined(spark, folder, until="dim_district")
+    return store.read("dim_district", store.done_in_run(run)["dim_district"])
 
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The incident fact rebuilt by the load."""
-    return _load(spark, folder).read("fact")
+    """The incident fact rebuilt by the load (published once complete)."""
+    store, _ = _loaded_without_refined(spark, folder)
+    return store.read("fact")
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
