@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberstar.operators.keys import assert_one_tuple_per_key, number_by_hex_key
 from emberstar.operators.merge import delete_matching
-from emberstar.session import broadcast_if_small
+from emberstar.session import broadcast_if_small, checkpoint_root
 
 
 def lookup_keys(
@@ -69,6 +69,10 @@ def load_dimension(
     """
     attrs = [c for c in staged_members.columns if c != key]
     new_members = delete_matching(staged_members.select(key, *attrs).distinct(), prior, key)
+    # Members are few next to rows: keep them once in the checkpoint folder, so
+    # the check and the numbering below do not scan the input again.
+    checkpoint_root(new_members.sparkSession)
+    new_members = new_members.checkpoint()
     assert_one_tuple_per_key(new_members, key)
     top = prior.agg(F.max(sk)).collect()[0][0] or 0
     numbered = number_by_hex_key(new_members, key, sk, offset=int(top))

@@ -261,8 +261,10 @@ def star_frames(
     staged = staged_incidents(refined)
     prior_b = prior_battalion if prior_battalion is not None else spark.createDataFrame([], DIM_BATTALION_SCHEMA)
     prior_d = prior_district if prior_district is not None else spark.createDataFrame([], DIM_DISTRICT_SCHEMA)
-    dim_b = load_dimension(prior_b, battalion_members(refined), BATTALION_KEY, "sk_battalion")
-    dim_d = load_dimension(prior_d, district_members(refined), DISTRICT_KEY, "sk_district")
+    # The dimensions are small and read by several joins: checkpoint them once
+    # (in the shared checkpoint folder) instead of recomputing them per join.
+    dim_b = load_dimension(prior_b, battalion_members(refined), BATTALION_KEY, "sk_battalion").checkpoint()
+    dim_d = load_dimension(prior_d, district_members(refined), DISTRICT_KEY, "sk_district").checkpoint()
     cal = build_calendar(spark, spec.calendar_start, spec.calendar_end)
     fact = build_fact(staged, dim_b, dim_d, cal, date_col="incident_date", drop_repeats=False)
     return StarFrames(staged, dim_b, dim_d, cal, fact)
