@@ -37,7 +37,6 @@ from emberstar.plans.refine import (
 )
 from emberstar.plans.sql import FACT_KEYS_SQL, sql_transform as run_sql
 from emberstar.plans.stage import (
-    battalion_members,
     district_members,
     staged_incidents,
     upsert_staged,

@@ -17,7 +17,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberstar.sinks.files import clustered_for_write, partition_write_scope, reads_path
 
@@ -126,9 +125,6 @@ class TableStore:
         self._append(run, table, loc, "step")
         return loc
 
-    def record_step(self, run: str, table: str, location: str) -> None:
-        """Record a table version written elsewhere (for example by a streaming sink)."""
-        self._append(run, table, location, "step")
 
     def commit(self, run: str) -> None:
         """Make every table version of ``run`` current for readers."""
@@ -139,7 +135,3 @@ class TableStore:
         loc = self.write_step(run, table, df, partition_cols)
         self.commit(run)
         return self.read(table, loc)
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).collect()[0][0]

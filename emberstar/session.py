@@ -63,8 +63,3 @@ def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) ->
     """
     n = df.limit(limit_rows + 1).count()
     return F.broadcast(df) if n <= limit_rows else df
-
-
-def is_empty(df: DataFrame) -> bool:
-    """True when ``df`` has no rows; reads at most one row."""
-    return df.isEmpty()

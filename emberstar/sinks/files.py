@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _norm(path: str) -> str:
@@ -99,14 +98,3 @@ def partition_write_scope(spark: SparkSession):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-
-
-def write_table_files(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a whole unpartitioned table to a fresh ``path`` (overwriting an unfinished attempt)."""
-    if reads_path(df, path):
-        raise ValueError(f"refusing to overwrite {path}: the same plan reads it")
-    df.write.format(fmt).mode("overwrite").save(path)
-
-
-def count_by(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))

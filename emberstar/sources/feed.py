@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberstar.functions.dates import incident_timestamp
 
 # Keys the feed sends per record. Every scalar arrives as JSON text; reading
 # them all as strings first means a number sent without quotes is kept too.
