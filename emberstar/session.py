@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Default ceiling, in rows, for broadcasting a lookup table. Dimensions and
 # calendars stay far below it; anything larger goes through a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
