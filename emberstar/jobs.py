@@ -543,3 +543,12 @@ def response_time_model(spark: SparkSession, folder: str) -> DataFrame:
 def incident_dedup_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     """Extract and feed records whose id is missing or differs from the incident they match."""
     return matching.match_records(_extract(spark, folder), _feed(spark, folder))
+
+
+def member_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension members the extract adds, keeps, or no longer delivers, per dimension."""
+    return quality.member_churn(
+        _extract(spark, folder),
+        table(spark, folder, "dim_battalion_prior"),
+        table(spark, folder, "dim_district_prior"),
+    )

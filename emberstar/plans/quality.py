@@ -177,3 +177,32 @@ def partition_skew(refined: DataFrame, partition_cols: Sequence[str] = tuple(PAR
     ).withColumn(
         "skew", F.col("max_partition_rows") / (F.col("rows") / F.col("partitions"))
     )
+
+
+def member_churn(extract: DataFrame, dim_battalion: DataFrame, dim_district: DataFrame) -> DataFrame:
+    """Per dimension, members the load would add, keep, or no longer sees.
+
+    ``new``: hash keys in the extract that the dimension lacks; ``kept``: keys
+    in both; ``gone``: dimension keys the extract does not deliver. Counts are
+    of distinct hash keys (a key stored twice counts once). One full outer
+    join of two distinct key sets per dimension, no row-level join.
+    """
+    out = None
+    for dim, attrs, key, table in (
+        ("battalion", BATTALION_ATTRS, BATTALION_KEY, dim_battalion),
+        ("district", DISTRICT_ATTRS, DISTRICT_KEY, dim_district),
+    ):
+        delivered = extract.select(*attrs).distinct().select(hash_expr(attrs).alias(key)).distinct()
+        stored = table.select(key).distinct()
+        both = delivered.withColumn("_in_extract", F.lit(True)).join(
+            stored.withColumn("_in_dim", F.lit(True)), key, "full"
+        )
+        status = (
+            F.when(F.col("_in_dim").isNull(), "new")
+            .when(F.col("_in_extract").isNull(), "gone")
+            .otherwise("kept")
+        )
+        counts = both.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("members"))
+        counts = counts.select(F.lit(dim).alias("dimension"), "status", "members")
+        out = counts if out is None else out.unionByName(counts)
+    return out
