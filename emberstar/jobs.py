@@ -9,6 +9,8 @@ their tables in a fresh folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -334,7 +336,7 @@ def rerun_idempotent_load(spark: SparkSession, folder: str) -> DataFrame:
     priors = (table(spark, folder, "dim_battalion_prior"), table(spark, folder, "dim_district_prior"))
     first = utc_now_seconds()
     run_load(spark, extract, store, first, *priors)
-    second = first.replace(year=first.year + 1)
+    second = first + timedelta(days=1)
     run_load(spark, extract, store, second, *priors)
     return store.read("dim_district")
 

@@ -98,6 +98,8 @@ class DailyLoad:
         self.prior_battalion = prior_battalion
         self.prior_district = prior_district
         self.spec = spec
+        if spec.date_col not in raw.columns:
+            raise ValueError(f"date column {spec.date_col!r} is not among the extract's columns")
         # Versions readers saw before this run; fixed at the start so a resumed
         # run keeps upserting into the same previous state.
         self.before = {
@@ -122,6 +124,9 @@ class DailyLoad:
             raise ValueError(f"unknown step {until!r}; steps are {STEPS}")
         if self.store.is_committed(self.run_id):
             return self.store.read("fact")
+        if not self.store.done_in_run(self.run_id) and self.raw.isEmpty():
+            # Nothing landed: keep every published table as it is.
+            return self.store.read("fact")
         for step in STEPS:
             if not self._step_done(step):
                 getattr(self, f"_do_{step}")()

@@ -140,3 +140,23 @@ def test_star_frames_equal_the_published_fact(spark, raw):
     published = load_warehouse(spark, norm, _store(spark), LOAD_TIME)
     star = star_frames(spark, norm, LOAD_TIME)
     assert sorted(map(tuple, star.fact.collect()), key=str) == sorted(map(tuple, published.collect()), key=str)
+
+
+def test_empty_extract_changes_nothing(spark, raw):
+    store = _store(spark)
+    norm = normalize_columns(raw)
+    first = load_warehouse(spark, norm, store, LOAD_TIME)
+    again = load_warehouse(spark, norm.limit(0), store, LOAD_TIME + dt.timedelta(days=1))
+    assert again.count() == first.count() == 7
+    assert store.committed_runs() == [DailyLoad(spark, norm, store, LOAD_TIME).run_id]
+
+
+def test_bad_spec_fails_early(spark, raw):
+    from emberstar.plans.warehouse import LoadSpec
+
+    with pytest.raises(ValueError):
+        LoadSpec(calendar_start=dt.date(2022, 1, 1), calendar_end=dt.date(2021, 1, 1))
+    with pytest.raises(ValueError):
+        load_warehouse(spark, normalize_columns(raw), _store(spark), LOAD_TIME, spec=LoadSpec(date_col="nope"))
+    with pytest.raises(ValueError):
+        load_warehouse(spark, normalize_columns(raw), _store(spark), LOAD_TIME, until="nope")
