@@ -18,10 +18,11 @@ def match_records(extract: DataFrame, feed: DataFrame) -> DataFrame:
 
     Both sources carry the alarm time to the microsecond, and corrections never
     change it, so records of one incident share it; the station (leading
-    zeros ignored) must agree too, and for extract rows the folded address
-    and first unit are shown for review. Records are grouped by (alarm time,
+    zeros ignored) must agree too. Records are grouped by (alarm time,
     station): a group is one incident, its ``matched_id`` the smallest id in
-    it. Only groups holding two or more records are considered, and only
+    it. Extract rows also carry the folded address and first unit: a group
+    whose extract rows disagree on either is marked ``review`` in
+    ``confidence``, otherwise ``high``. Only groups holding two or more records are considered, and only
     records without an id or with another id are returned. Grouping (not
     pairing) keeps the work linear in the number of records; rows without an
     alarm time cannot be matched and are left out.
@@ -51,16 +52,24 @@ def match_records(extract: DataFrame, feed: DataFrame) -> DataFrame:
         F.min("id").alias("matched_id"),
         F.count(F.lit(1)).alias("group_records"),
         F.count_distinct("id").alias("group_ids"),
+        F.count_distinct("address").alias("group_addresses"),
+        F.count_distinct("unit").alias("group_units"),
     )
     joined = recs.join(
         groups,
         (recs["alarm_dttm"] == groups["alarm_dttm"]) & recs["station"].eqNullSafe(groups["station"]),
-    ).select(recs["*"], "matched_id", "group_records", "group_ids")
+    ).select(recs["*"], "matched_id", "group_records", "group_ids", "group_addresses", "group_units")
     flagged = joined.where(
         (F.col("group_records") >= 2)
         & F.col("matched_id").isNotNull()
         & (F.col("id").isNull() | (F.col("id") != F.col("matched_id")))
     )
-    return flagged.withColumn(
-        "reason", F.when(F.col("id").isNull(), "missing id").otherwise("different id")
+    # Extract records of one incident also agree on address and first unit;
+    # a group where they do not is left for review rather than trusted.
+    agree = (F.col("group_addresses") <= 1) & (F.col("group_units") <= 1)
+    return flagged.withColumns(
+        {
+            "reason": F.when(F.col("id").isNull(), "missing id").otherwise("different id"),
+            "confidence": F.when(agree, "high").otherwise("review"),
+        }
     )

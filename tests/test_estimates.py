@@ -65,3 +65,28 @@ def test_matched_records_share_alarm_and_station(spark, odd_dir):
         assert r.group_records >= 2 and r.matched_id is not None
         assert r.id is None or r.id != r.matched_id
         assert r.reason == ("missing id" if r.id is None else "different id")
+
+
+def test_matching_on_built_records(spark):
+    import datetime as dt
+
+    t = dt.datetime(2021, 10, 1, 8, 0, 0, 123456)
+    # Made-up records: one incident delivered with and without its id, plus a feed copy.
+    extract = spark.createDataFrame(
+        [
+            ("f1", 7, t, "01", "12 Main St", "E01"),
+            ("f2", None, t, "1", " 12  main st", "E01"),
+            ("f2", 9, t + dt.timedelta(seconds=1), "02", "5 Oak Ave", "T02"),
+        ],
+        "source_file string, id bigint, alarm_dttm timestamp_ntz, station_area string, address string, "
+        "first_unit_on_scene string",
+    )
+    feed = spark.createDataFrame(
+        [(500, 0, 8, t, "01")],
+        "page_id bigint, record_no int, id bigint, alarm_dttm timestamp_ntz, station_area string",
+    )
+    from emberstar.plans.matching import match_records
+
+    out = {(r.origin, r.id): r for r in match_records(extract, feed).collect()}
+    assert set(out) == {("extract", None), ("feed", 8)}
+    assert all(r.matched_id == 7 and r.confidence == "high" for r in out.values())
