@@ -58,13 +58,17 @@ class TableStore:
         return sorted((Entry(**r.asDict()) for r in rows), key=lambda e: e.seq)
 
     def _append(self, run: str, table: str, location: str, kind: str) -> None:
+        self._append_rows([(run, table, location, kind)])
+
+    def _append_rows(self, rows: list[tuple[str, str, str, str]]) -> None:
+        """Append log rows in one small write; they become visible together."""
         entries = self.entries()
-        seq = (entries[-1].seq + 1) if entries else 1
-        row = [(seq, run, table, location, kind)]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        first = (entries[-1].seq + 1) if entries else 1
+        numbered = [(first + i, *row) for i, row in enumerate(rows)]
+        self.spark.createDataFrame(numbered, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
-        self._entries = entries + [Entry(*row[0])]
+        self._entries = entries + [Entry(*row) for row in numbered]
 
     # -- locations -----------------------------------------------------------
     def location(self, table: str, version: str) -> str:
@@ -106,11 +110,13 @@ class TableStore:
         table: str,
         df: DataFrame,
         partition_cols: tuple[str, ...] = (),
+        commit: bool = False,
     ) -> str:
         """Write ``df`` as ``table``'s version for ``run`` and record the step.
 
         An unfinished earlier attempt of the same step is overwritten; the
         step counts as done only once the log row is appended after the write.
+        With ``commit`` the run is committed by the same log append.
         """
         loc = self.location(table, run)
         if reads_path(df, loc):
@@ -122,7 +128,10 @@ class TableStore:
             )
         with partition_write_scope(self.spark):
             writer.parquet(loc)
-        self._append(run, table, loc, "step")
+        rows = [(run, table, loc, "step")]
+        if commit:
+            rows.append((run, "", "", "commit"))
+        self._append_rows(rows)
         return loc
 
 
@@ -132,6 +141,5 @@ class TableStore:
 
     def publish(self, run: str, table: str, df: DataFrame, partition_cols: tuple[str, ...] = ()) -> DataFrame:
         """Write, record and commit one table version; return it read back."""
-        loc = self.write_step(run, table, df, partition_cols)
-        self.commit(run)
+        loc = self.write_step(run, table, df, partition_cols, commit=True)
         return self.read(table, loc)
