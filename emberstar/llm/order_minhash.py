@@ -21,7 +21,7 @@ def with_fingerprint(df: DataFrame, text: Column, name: str, k: int = 5) -> Data
     selected, put back into text order, and hashed as a pair. A number of the sketch is the cell
     and that hash. Moving, inserting or removing words changes pairs, and so does a change of
     order alone. A text with fewer than ``k`` words is one sequence, one without words has an
-    empty sketch. Beyond 16 million words, places are told apart in steps.
+    empty sketch. Places beyond 16 million words count as one.
     """
     cols = df.columns
     h, s, o, c = (unused_name(cols, x) for x in ("word_hashes", "sequences", "ordered", "codes"))
@@ -44,10 +44,11 @@ def with_fingerprint(df: DataFrame, text: Column, name: str, k: int = 5) -> Data
         lambda i: F.sequence(F.lit(0), F.get(f, i + 1) - F.get(f, i) - 1),
     )
     numbered = F.zip_with(
-        o, F.flatten(runs), lambda x, n: _code(F.when(n == 0, x["hash"]).otherwise(F.xxhash64(x["hash"], n)), x["at"], last)
+        o, F.flatten(runs), lambda x, n: _code(F.when(n == 0, x["hash"]).otherwise(F.xxhash64(x["hash"], n)), x["at"])
     )
-    single = F.transform(s, lambda x, i: _code(x, i, F.size(s)))
-    df = df.withColumn(c, F.when(F.col(o).isNull(), single).otherwise(numbered)).drop(s, o, f)
+    single = F.transform(s, lambda x, i: _code(x, i))
+    never_null = F.transform(numbered, lambda x: F.coalesce(x, F.lit(0).cast("bigint")))  # sorts faster
+    df = df.withColumn(c, F.when(F.col(o).isNull(), single).otherwise(never_null)).drop(s, o, f)
     df = df.withColumn(c, F.sort_array(c))
     cell = lambda x: F.shiftright(x, 64 - CELL_BITS)
     starts = F.filter(
@@ -68,9 +69,8 @@ def with_fingerprint(df: DataFrame, text: Column, name: str, k: int = 5) -> Data
     return df.withColumn(name, sketch).drop(c)
 
 
-def _code(hash_: Column, at: Column, n: Column) -> Column:
-    coarse = (at / F.greatest(F.lit(1.0), n / F.lit(float(1 << PLACE_BITS)))).cast("bigint")
-    return F.coalesce(_sequence(hash_).bitwiseOR(coarse), F.lit(0).cast("bigint"))
+def _code(hash_: Column, at: Column) -> Column:
+    return _sequence(hash_).bitwiseOR(F.least(at, F.lit((1 << PLACE_BITS) - 1)).cast("bigint"))
 
 
 def _sequence(code: Column) -> Column:
