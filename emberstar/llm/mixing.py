@@ -49,7 +49,7 @@ def source_rates(
         weight = F.pow("chars", F.lit(exponent))
     else:
         pairs = [F.lit(x) for source, w in weights.items() for x in (source, float(w))]
-        weight = F.coalesce(F.get(F.create_map(*pairs), F.col("source")) if pairs else F.lit(None), F.lit(0.0))
+        weight = F.coalesce(F.element_at(F.create_map(*pairs), F.col("source")) if pairs else F.lit(None), F.lit(0.0))
     sizes = stored(sizes.withColumn("weight", F.when(F.col("chars") > 0, weight).otherwise(0.0)), "source-sizes")
     total = sizes.agg(F.sum("chars").alias("chars"), F.sum("weight").alias("weight")).first()
     share = F.col("weight") / F.lit(total["weight"] or 1.0)

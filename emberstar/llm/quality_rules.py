@@ -46,7 +46,7 @@ THRESHOLDS = (
     Threshold("word_length", "word_chars / n_words", least=2, most=14),
     Threshold("symbols", "n_symbols / n_words", most=0.5),
     Threshold("stop_words", "n_stop_words / n_words", least=0.02),
-    Threshold("repeated_lines", "n_dup_lines / n_lines", most=0.3),
+    Threshold("repeated_lines", "n_dup_lines / n_lines", most=0.5),
 )
 
 
