@@ -38,13 +38,13 @@ class PiecewiseEncoder:
     and words is bounded: beyond ``limit`` all are forgotten and learned again.
     """
 
-    BLOCK_BYTES = 1 << 23
+    BLOCK_BYTES = 1 << 22
 
     def __init__(
         self,
         split: Callable[[str], list[str]],
         encode: Callable[[list[str]], Iterable[Sequence[int]]],
-        limit: int = 1_000_000,
+        limit: int = 400_000,
     ) -> None:
         self.split, self.encode, self.limit = split, encode, limit
         self.pieces: dict[str, bytes] = {}
