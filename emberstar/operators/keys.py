@@ -7,30 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberstar.functions.hashing import hash_expr
-from emberstar.operators.columns import choose_columns
-
-
-def hash_key(
-    df: DataFrame,
-    name: str,
-    include: Sequence[str] | None = None,
-    exclude: Sequence[str] | None = None,
-    sep: str = "|",
-    null_safe: bool = False,
-) -> DataFrame:
-    """Add column ``name``: the hex MD5 of chosen columns (see ``hash_expr``).
-
-    Unlike column selection, exclude wins over include here; with neither
-    list every column is hashed, in frame order. Include keeps its own order.
-    """
-    if exclude:
-        dropped = set(exclude)
-        cols = [c for c in df.columns if c not in dropped]
-    else:
-        cols = choose_columns(df.columns, include, None)
-    return df.withColumn(name, hash_expr(cols, sep=sep, null_safe=null_safe))
-
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows distinct in all (or the given) columns; NULLs compare equal.

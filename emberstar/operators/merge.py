@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberstar.session import broadcast_if_small
 
 
 def delete_matching(
@@ -21,15 +20,15 @@ def delete_matching(
     A left anti join: repeated target rows and keys stay as they are. With
     ``match_nulls`` a NULL key matches a NULL key; otherwise NULL never matches.
     Only the distinct keys of ``other`` take part (aggregated partially
-    first). They are broadcast when a count shows they fit; otherwise both
-    sides are shuffled by key and adaptive execution splits a hot key.
+    first). Spark broadcasts them where their size in bytes allows it; otherwise
+    both sides are shuffled by key and adaptive execution splits a hot key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     other_keys = other.select(*keys).distinct()
     if not match_nulls:
-        other_keys = broadcast_if_small(other_keys.dropna(subset=keys))
+        other_keys = other_keys.dropna(subset=keys)
         return target.join(other_keys, keys, "left_anti").select(*target.columns)
-    renamed = broadcast_if_small(other_keys.toDF(*[f"_other_{k}" for k in keys]))
+    renamed = other_keys.toDF(*[f"_other_{k}" for k in keys])
     cond = None
     for k in keys:
         c = target[k].eqNullSafe(renamed[f"_other_{k}"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberstar.operators.keys import assert_one_tuple_per_key, number_by_hex_key
 from emberstar.operators.merge import delete_matching
-from emberstar.session import broadcast_if_small, checkpoint_root
+from emberstar.session import checkpoint_root
 
 
 def lookup_keys(
@@ -25,7 +25,7 @@ def lookup_keys(
     side = dim.select(key, sk)
     if smallest_only:
         side = side.groupBy(key).agg(F.min(sk).alias(sk))
-    return df.join(broadcast_if_small(side), key, "left")
+    return df.join(side, key, "left")
 
 
 def lookup_date_key(
@@ -51,7 +51,7 @@ def join_dimension(
 ) -> DataFrame:
     """Bring dimension attributes onto the fact by surrogate key, keeping unmatched rows."""
     side = dim.select(sk, *attrs)
-    return fact.join(broadcast_if_small(side), sk, "left")
+    return fact.join(side, sk, "left")
 
 
 def load_dimension(

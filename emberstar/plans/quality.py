@@ -13,7 +13,6 @@ from emberstar.functions.hashing import hash_expr
 from emberstar.operators.calendar import DEFAULT_END, DEFAULT_START
 from emberstar.operators.columns import column_ref, normalize_columns
 from emberstar.schema import BATTALION_ATTRS, BATTALION_KEY, DISTRICT_ATTRS, DISTRICT_KEY, PARTITION_COLS
-from emberstar.session import broadcast_if_small
 
 
 def reconcile_layers(
@@ -134,7 +133,7 @@ def unmatched_fact_keys(
         # Count rows per member first, so the anti join sees one row per member.
         members = extract.groupBy(*attrs).agg(F.count(F.lit(1)).alias("_rows"))
         members = members.withColumn(key, hash_expr(attrs))
-        missing = members.join(broadcast_if_small(table.select(key).distinct()), key, "left_anti")
+        missing = members.join(table.select(key).distinct(), key, "left_anti")
         parts.append(
             missing.agg(
                 F.lit(dim).alias("dimension"),

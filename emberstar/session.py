@@ -1,4 +1,4 @@
-"""Session helpers: where jobs may write scratch tables, and size-checked broadcasts."""
+"""Session helpers: where jobs may write scratch tables, and load times."""
 
 from __future__ import annotations
 
@@ -6,12 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Default ceiling, in rows, for broadcasting a lookup table. Dimensions and
-# calendars stay far below it; anything larger goes through a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,14 +47,3 @@ def whole_seconds(load_time: datetime | None) -> datetime:
     if load_time.tzinfo is not None:
         load_time = load_time.astimezone(timezone.utc).replace(tzinfo=None)
     return load_time.replace(microsecond=0)
-
-
-def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it holds at most ``limit_rows``.
-
-    The count runs on the executors; only the number comes back. Beyond the
-    limit the frame is returned unchanged and the join planner (with adaptive
-    execution) picks a shuffle join and splits skewed keys.
-    """
-    n = df.limit(limit_rows + 1).count()
-    return F.broadcast(df) if n <= limit_rows else df

@@ -8,21 +8,32 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _norm(path: str) -> str:
-    path = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without ``..``, as Spark itself would name it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(hadoop_path).toString().rstrip("/")
 
 
 def reads_path(df: DataFrame, path: str) -> bool:
-    """True when the plan of ``df`` reads any file at or below ``path``."""
-    target = _norm(path)
-    for f in df.inputFiles():
-        f = _norm(f)
-        if f == target or f.startswith(target + "/"):
-            return True
+    """True when the plan of ``df`` reads a folder or file at, below or above ``path``.
+
+    Only the locations named in the plan are compared; no files are listed.
+    """
+    target = _qualified(df.sparkSession, path)
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() != "HadoopFsRelation":
+            continue
+        roots = relation.location().rootPaths()
+        for k in range(roots.size()):
+            root = _qualified(df.sparkSession, roots.apply(k).toString())
+            if f"{root}/".startswith(f"{target}/") or f"{target}/".startswith(f"{root}/"):
+                return True
     return False
 
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 # Keys the feed sends per record. Every scalar arrives as JSON text; reading
 # them all as strings first means a number sent without quotes is kept too.
 RECORD_SCHEMA = (
-    "array<struct<"
+    "struct<"
     "id:string, incident_number:string, incident_date:string, alarm_dttm:string, "
     "battalion:string, station_area:string, neighborhood_district:string, city:string, "
     "zipcode:string, primary_situation:string, suppression_units:string, "
     "estimated_property_loss:string, data_as_of:string, "
-    "point:struct<type:string, coordinates:array<double>>>>"
+    "point:struct<type:string, coordinates:array<double>>>"
 )
 
 
@@ -23,25 +23,34 @@ def _timestamp(c: str):
     return F.trim(F.col(c)).try_cast("timestamp_ntz")
 
 
+def _is_object(element: Column) -> Column:
+    return F.ltrim(element).startswith("{")
+
+
 def split_feed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split fetched pages into usable pages with parsed arrays and quarantined ones.
 
     A page is usable when ``http_status`` is 200 and its body parses as a JSON
     array (a lone object, truncated text or NULL body does not). Returns
     ``(usable, quarantine)``; ``quarantine`` holds ``page_id``, ``fetched_at``,
-    ``http_status`` and a ``reason``.
+    ``http_status`` and a ``reason``. A usable page with elements that are not objects is listed
+    there too, with their number; its other elements are kept.
     """
-    checked = pages.withColumn("_len", F.json_array_length("body"))
+    elements = F.from_json("body", "array<string>")
+    checked = pages.withColumn("_len", F.json_array_length("body")).withColumn(
+        "_odd", F.size(F.filter(elements, lambda e: ~F.coalesce(_is_object(e), F.lit(False))))
+    )
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
         .when(F.col("body").isNull(), F.lit("empty body"))
         .when(F.col("_len").isNull(), F.lit("body is not a JSON array"))
     )
     checked = checked.withColumn("reason", reason)
-    usable = checked.where(F.col("reason").isNull()).drop("reason", "_len")
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
-        "page_id", "fetched_at", "http_status", "reason"
-    )
+    usable = checked.where(F.col("reason").isNull()).drop("reason", "_len", "_odd")
+    partly = F.when(F.col("_odd") > 0, F.concat(F.col("_odd").cast("string"), F.lit(" array elements are not objects")))
+    quarantine = checked.select(
+        "page_id", "fetched_at", "http_status", F.coalesce("reason", partly).alias("reason")
+    ).where(F.col("reason").isNotNull())
     return usable, quarantine
 
 
@@ -53,10 +62,11 @@ def feed_records(usable_pages: DataFrame) -> DataFrame:
     from the point's coordinates. Absent keys, JSON null and text that does
     not convert give NULL. Each page is parsed inside its own task.
     """
-    parsed = usable_pages.select(
-        "page_id",
-        "fetched_at",
-        F.posexplode(F.from_json("body", RECORD_SCHEMA)).alias("record_no", "r"),
+    elements = usable_pages.select(
+        "page_id", "fetched_at", F.posexplode(F.from_json("body", "array<string>")).alias("record_no", "element")
+    )
+    parsed = elements.where(_is_object(F.col("element"))).select(
+        "page_id", "fetched_at", "record_no", F.from_json("element", RECORD_SCHEMA).alias("r")
     )
     r = "r."
     return parsed.select(

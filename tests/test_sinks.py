@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from emberstar.plans.refine import refine
-from emberstar.sinks.files import write_partitioned
+from emberstar.sinks.files import reads_path, write_partitioned
 from emberstar.sinks.tables import append_table, replace_table
 from emberstar.sources.files import scan_parquet
 from emberstar.sources.tables import discover_partitions, register_dataset
@@ -82,3 +84,15 @@ def test_refine_replaces_an_input_year_column(spark):
     out = refine(raw, "Incident Date")
     assert out.columns == ["incident_date", "date_load", "year", "month", "day"]
     assert out.first().year == 2020
+
+
+def test_overwrite_guard_sees_through_spellings(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "with space"
+    spark.range(3).write.parquet(str(folder))
+    df = spark.read.parquet(str(folder))
+    for path in (f"{tmp_path}/x/../with space", f"file://{folder}/", str(folder / "below"), os.path.relpath(folder)):
+        assert reads_path(df, path), path
+        with pytest.raises(ValueError):
+            write_partitioned(df, path, partition_cols=())
+    assert not reads_path(df, f"{folder}2")
+    assert spark.read.parquet(str(folder)).count() == 3
