@@ -44,10 +44,11 @@ class PiecewiseEncoder:
         self,
         split: Callable[[str], list[str]],
         encode: Callable[[list[str]], Iterable[Sequence[int]]],
-        limit: int = 400_000,
+        limit: int = 550_000,
     ) -> None:
         self.split, self.encode, self.limit = split, encode, limit
         self.pieces: dict[str, bytes] = {}
+        self.unsure: set[str] = set()
         self.words: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -71,7 +72,8 @@ class PiecewiseEncoder:
         packed = self._pieces(pieces)
         heads = self._encoded([pieces[i] for i in entry[first].tolist()])
 
-        unsure = np.fromiter(map(_unsure, pieces), bool, len(pieces))
+        odd = self.unsure.intersection(pieces)
+        unsure = np.array([piece in odd for piece in pieces]) if odd else np.zeros(len(pieces), bool)
         for i in np.flatnonzero(np.logical_or.reduceat(unsure[entry], first)).tolist():
             head, *rest = split_at_spaces(texts[i].as_py())
             heads[i] = b"".join([*self._encoded([head]), *self._pieces(rest)])
@@ -90,8 +92,9 @@ class PiecewiseEncoder:
     def _pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of pieces that each follow a space."""
         if len(self.pieces) > self.limit:
-            self.pieces = {}
+            self.pieces, self.unsure = {}, set()
         new = list(set(pieces).difference(self.pieces))
+        self.unsure.update(filter(_unsure, new))
         self.pieces.update(zip(new, self._encoded([" " + piece for piece in new])))
         return list(map(self.pieces.__getitem__, pieces))
 
