@@ -9,14 +9,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-
-from emberstar.llm.chunks import PiecewiseEncoder
+from emberstar.llm.chunks import SPLIT, PiecewiseEncoder
 from emberstar.llm.tables import id_and_text
 
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Encoding and decoding in one stage run in two worker processes a core, so each keeps few words.
+KNOWN_WORDS = 120_000
+DECODED_ROWS = 1000
 
 
 def byte_of_letter() -> dict[str, int]:
@@ -64,6 +66,7 @@ class TokenAutomaton:
             self.labels[i] = token
         for text, i in special.items():
             self.labels[i] = text.encode()
+        self.label_table = np.array([*self.labels, b""], object)[:-1]
         self.place = self._numbered(extensions)
         self.lost = self._built(rules)
         self.cuts: dict[int, np.ndarray] = {}
@@ -152,9 +155,13 @@ class TokenAutomaton:
         special = self.special
         return [[special[w]] if w in special else self.encode_word(w.encode("utf-8", "replace")) for w in words]
 
-    def decode(self, ids: list[int]) -> str:
+    def encode_text(self, text: str) -> list[int]:
+        """The ids of a whole text."""
+        return list(chain.from_iterable(self.encode(self.split(text))))
+
+    def decode(self, ids: np.ndarray) -> str:
         """The labels of the arcs along ``ids``, joined; broken UTF-8 becomes U+FFFD."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(self.label_table[ids].tolist()).decode("utf-8", "replace")
 
     @classmethod
     def from_json(cls, text: str) -> TokenAutomaton:
@@ -177,7 +184,7 @@ def _automaton(source) -> tuple[TokenAutomaton, PiecewiseEncoder]:
     if key not in _loaded:
         automaton = TokenAutomaton.from_json(text)
         _loaded.clear()
-        _loaded[key] = automaton, PiecewiseEncoder(automaton.split, automaton.encode)
+        _loaded[key] = automaton, PiecewiseEncoder(automaton.encode, automaton.encode_text, automaton.special, KNOWN_WORDS)
     return _loaded[key]
 
 
@@ -215,9 +222,13 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, _ = _automaton(source)
-        for batch in batches:
-            texts = [automaton.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+        for rows in batches:
+            for batch in (rows.slice(i, DECODED_ROWS) for i in range(0, rows.num_rows, DECODED_ROWS)):
+                lists = batch.column(1)
+                counts, ids = pc.list_value_length(lists).fill_null(0).to_numpy(), lists.flatten().to_numpy()
+                ends = np.cumsum(counts, dtype=np.int64)
+                texts = [automaton.decode(ids[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {id_type}, ids array<int>, decoded string")

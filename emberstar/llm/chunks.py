@@ -1,54 +1,44 @@
-"""Encode texts piecewise with byte-level tokenizers, each distinct word once."""
+"""Encode texts with byte-level tokenizers, each distinct word once."""
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
-# A space between two characters outside this class is where the split pattern of byte-level
-# tokenizers always starts a new word. The class holds all that may count as white space.
-BLANK = re.compile("[\\s\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]")
-
-
-def _unsure(piece: str) -> bool:
-    return not piece or BLANK.match(piece[0]) is not None or BLANK.match(piece[-1]) is not None
-
-
-def split_at_spaces(text: str) -> list[str]:
-    """Cut ``text`` at spaces that surely start a word; only those spaces are left out."""
-    whole, parts = [], []
-    for piece in text.split(" "):
-        if parts and not _unsure(piece) and not _unsure(parts[-1]):
-            whole.append(" ".join(parts))
-            parts = []
-        parts.append(piece)
-    return [*whole, " ".join(parts)]
+# How byte-level tokenizers cut a text into words, which are encoded on their own.
+SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# A space between two characters outside this class always starts a new word. The class holds
+# all that may count as white space.
+BLANK = "[\\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]"
+UNSURE = f"^$|^{BLANK}|{BLANK}$"
 
 
 class PiecewiseEncoder:
     """Token ids of whole texts, for which each distinct word is encoded once.
 
-    ``split`` cuts a piece of text into the words that the tokenizer encodes on their own, and
-    ``encode`` gives the ids of such words. Texts are cut at spaces, each distinct piece is
-    looked up, and its ids are copied to all its places at once. The memory for known pieces
-    and words is bounded: beyond ``limit`` all are forgotten and learned again.
+    ``encode`` gives the ids of words as ``SPLIT`` cuts them. Texts are cut at spaces, the
+    distinct pieces of a block of texts are looked up together, and their ids are copied to all
+    their places at once. A text in which a space may not start a word, or that holds one of the
+    ``special`` strings, is left to ``encode_text``. At most about ``limit`` words stay known
+    between blocks; beyond that only those of the latest block do.
     """
 
     BLOCK_BYTES = 1 << 22
+    LONGEST_KNOWN = 64
 
     def __init__(
         self,
-        split: Callable[[str], list[str]],
         encode: Callable[[list[str]], Iterable[Sequence[int]]],
-        limit: int = 550_000,
+        encode_text: Callable[[str], Sequence[int]],
+        special: Iterable[str] = (),
+        limit: int = 400_000,
     ) -> None:
-        self.split, self.encode, self.limit = split, encode, limit
-        self.pieces: dict[str, bytes] = {}
-        self.unsure: set[str] = set()
+        self.encode, self.encode_text, self.special, self.limit = encode, encode_text, list(special), limit
         self.words: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -64,45 +54,50 @@ class PiecewiseEncoder:
     def _block(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         split = pc.split_pattern(texts, " ")
         coded = split.flatten().dictionary_encode()
-        # Copies, since the first piece of each text gets an entry of its own.
+        # A copy, since the first piece of each text gets an entry of its own.
         entry = coded.indices.to_numpy().astype(np.int64)
         per_text = pc.list_value_length(split).to_numpy()
         first = np.cumsum(per_text) - per_text
-        pieces = coded.dictionary.to_pylist()
-        packed = self._pieces(pieces)
-        heads = self._encoded([pieces[i] for i in entry[first].tolist()])
 
-        odd = self.unsure.intersection(pieces)
-        unsure = np.array([piece in odd for piece in pieces]) if odd else np.zeros(len(pieces), bool)
-        for i in np.flatnonzero(np.logical_or.reduceat(unsure[entry], first)).tolist():
-            head, *rest = split_at_spaces(texts[i].as_py())
-            heads[i] = b"".join([*self._encoded([head]), *self._pieces(rest)])
-            entry[first[i] : first[i] + per_text[i]] = len(pieces) + len(heads)
-        entry[first] = len(pieces) + np.arange(len(heads))
-
-        packed = [*packed, *heads, b""]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        table = np.frombuffer(b"".join(packed), "<u4")
+        unsure = pc.match_substring_regex(coded.dictionary, UNSURE).to_numpy(zero_copy_only=False)
+        whole = np.logical_or.reduceat(unsure[entry], first)
+        for special in self.special:
+            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        heads = coded.dictionary.take(pa.array(entry[first])).to_pylist()
+        ids = [b"" if odd else b"".join(self._ids(SPLIT.findall(head))) for head, odd in zip(heads, whole.tolist())]
+        for i in np.flatnonzero(whole).tolist():
+            ids[i] = array("I", self.encode_text(texts[i].as_py())).tobytes()
+
+        # Sizes of the ids of all entries: pieces after a space, first pieces or whole texts, nothing.
+        sizes = np.zeros(len(unsure) + len(ids) + 1, np.int64)
+        pieces = coded.dictionary.filter(pa.array(~unsure))
+        packed = []
+        if len(pieces):
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), " ")[0].as_py()
+            words = SPLIT.findall(" " + joined)
+            packed = self._ids(words)
+            starts = np.flatnonzero(np.fromiter((word[0] == " " for word in words), bool, len(words)))
+            sizes[np.flatnonzero(~unsure)] = np.add.reduceat(np.fromiter(map(len, packed), np.int64, len(packed)), starts)
+        sizes[len(unsure) : -1] = list(map(len, ids))
+        sizes //= 4
+        table = np.frombuffer(b"".join([*packed, *ids]), "<u4")
+
+        odd = np.repeat(whole, per_text)
+        entry[odd] = len(sizes) - 1
+        entry[first] = len(unsure) + np.arange(len(ids))
         counts = sizes[entry]
         ends = np.cumsum(counts)
         shift = (np.cumsum(sizes) - sizes)[entry] - (ends - counts)
-        ids = table[np.repeat(shift, counts) + np.arange(ends[-1])]
-        return np.add.reduceat(counts, first), ids
-
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of pieces that each follow a space."""
-        if len(self.pieces) > self.limit:
-            self.pieces, self.unsure = {}, set()
-        new = list(set(pieces).difference(self.pieces))
-        self.unsure.update(filter(_unsure, new))
-        self.pieces.update(zip(new, self._encoded([" " + piece for piece in new])))
-        return list(map(self.pieces.__getitem__, pieces))
-
-    def _encoded(self, pieces: list[str]) -> list[bytes]:
-        if len(self.words) > self.limit:
-            self.words = {}
-        split = list(map(self.split, pieces))
-        new = list(set().union(*split).difference(self.words))
-        self.words.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, self.encode(new)))
-        find = self.words.__getitem__
-        return [b"".join(map(find, words)) for words in split]
+        return np.add.reduceat(counts, first), table[np.repeat(shift, counts) + np.arange(ends[-1])]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        new = list(set(words).difference(self.words))
+        if new:
+            if len(self.words) + len(new) > self.limit:
+                self.words = {word: self.words[word] for word in set(words).intersection(self.words)}
+            self.words.update((word, array("I", ids).tobytes()) for word, ids in zip(new, self.encode(new)))
+        found = list(map(self.words.__getitem__, words))
+        for word in new:
+            if len(word) > self.LONGEST_KNOWN:
+                del self.words[word]
+        return found

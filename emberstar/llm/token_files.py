@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from emberstar.llm.bpe import SPLIT, read_tokenizer
+from emberstar.llm.bpe import read_tokenizer
 from emberstar.llm.chunks import PiecewiseEncoder
 from emberstar.llm.tables import id_and_text, stored
 
@@ -93,14 +93,11 @@ def _encoder(text: str) -> PiecewiseEncoder:
         tokenizer = Tokenizer.from_str(text)
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
-        def split(piece: str) -> list[str]:
-            return [piece] if any(s in piece for s in special) else SPLIT.findall(piece)
-
         def encode(words: list[str]) -> list[list[int]]:
             return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
         _encoders.clear()
-        _encoders[key] = PiecewiseEncoder(split, encode)
+        _encoders[key] = PiecewiseEncoder(encode, lambda text: encode([text])[0], special)
     return _encoders[key]
 
 

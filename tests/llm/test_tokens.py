@@ -45,6 +45,20 @@ def test_small_merges_by_hand():
     assert automaton.encode([b.decode() for b in (b"aaa", b"aab", b"aaab", b"bab")]) == [[2, 0], [4], [2, 3], [1, 3]]
 
 
+@pytest.mark.parametrize("limit", [50, 400_000])
+def test_blocks_of_texts_with_any_white_space(tokenizer, automaton, limit):
+    # Made-up texts: words, marks, white space of several kinds and a special token in any order.
+    rng = random.Random(5)
+    parts = ["a", "b'", "'s", "I'll", " ", " ", " the", "  ", "\n", "\t", "\x1c", "\x85", " ", "‍", ".", "1", "é", "漢", "x" * 70]
+    texts = ["".join(rng.choices([*parts, "<|endoftext|>"], k=rng.randint(0, 25))) for _ in range(3000)]
+    encoder = bpe.PiecewiseEncoder(automaton.encode, automaton.encode_text, automaton.special, limit)
+    encoder.BLOCK_BYTES = 5000
+    found = []
+    for counts, ids in encoder(pa.array(texts)):
+        found += [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_round_trip_of_odd_rows(spark, odd_docs, odd_rows, no_docs, tokenizer):
     more = [(900, SPECIAL), (901, "  lead, trail  "), (902, "\x1c a b ​ c\r\n\n d 's 'S"), (903, " " * 500 + "x" * 3000)]
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
