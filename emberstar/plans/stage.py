@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType, StructField, StructType
 
 from emberstar.functions.hashing import hash_expr
 from emberstar.operators.columns import choose_columns, conform_schema
@@ -100,15 +101,16 @@ def with_hash_keys(df: DataFrame, null_safe: bool = False) -> DataFrame:
     )
 
 
-def staged_incidents(refined: DataFrame) -> DataFrame:
+def staged_incidents(refined: DataFrame, with_day: bool = False) -> DataFrame:
     """The staged incident batch: hash keys in place of the five attributes, distinct rows.
 
     Columns follow the staged table's declared order and types (the incident
     date becomes a timestamp by the date rule); corrections of one id stay
-    separate rows while exact copies collapse.
+    separate rows while exact copies collapse. ``with_day`` adds the day of the file.
     """
     keyed = with_hash_keys(refined)
-    return conform_schema(keyed, STAGED_SCHEMA, date_cols=("incident_date",)).distinct()
+    schema = StructType([*STAGED_SCHEMA.fields, StructField("extract_day", DateType())]) if with_day else STAGED_SCHEMA
+    return conform_schema(keyed, schema, date_cols=("incident_date",)).distinct()
 
 
 def battalion_members(refined: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql.types import StructType
 from emberstar.functions.text import fold_text
 from emberstar.operators.merge import latest_per_key
 from emberstar.plans.refine import refine
-from emberstar.plans.stage import staged_incidents, upsert_staged
-from emberstar.plans.store import TableStore
-from emberstar.schema import EXTRACT_SCHEMA, PARTITION_COLS
+from emberstar.plans.stage import staged_incidents
+from emberstar.schema import EXTRACT_SCHEMA, PARTITION_COLS, STAGED_SCHEMA
 
 
 def read_extract_stream(
@@ -183,30 +182,37 @@ def on_time_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 def stream_upsert_staging(
     spark: SparkSession,
     landing: str,
-    store: TableStore,
+    out_path: str,
     checkpoint: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
     timeout_s: int | None = None,
 ):
-    """Keep the staged incident table current while extract files land.
+    """Stage extract files while they land, without rewriting what is staged already.
 
-    Each micro-batch is staged like a daily batch; within the batch only each
-    id's latest file day counts. It is then upserted by id (NULL matching
-    NULL) into the current staged table and published as a new version named
-    by batch id. A batch replayed after a failure finds its version already
-    committed and is skipped, so no upsert is lost or repeated.
+    Each micro-batch writes its staged rows, with the day of their file, under its batch id; a
+    batch replayed after a failure overwrites its own folder. ``current_staging`` resolves the
+    upserts when the table is read, so the rows do not depend on how files are cut into
+    batches or on the order in which they arrive.
     """
     stream = read_extract_stream(spark, landing, files_per_batch=files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"batch-{batch_id:09d}"
-        if store.is_committed(run):
-            return
-        latest = latest_per_key(batch, "id", "extract_day", match_nulls=True)
-        staged = staged_incidents(refine(latest, "incident_date", load_time_col=micro_batch_time()))
-        merged = upsert_staged(store.read("staged_incidents"), staged, "id", match_nulls=True)
-        store.publish(run, "staged_incidents", merged)
+        refined = refine(batch, "incident_date", load_time_col=micro_batch_time())
+        staged_incidents(refined, with_day=True).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _run(writer, available_now, timeout_s)
+
+
+def current_staging(spark: SparkSession, out_path: str) -> DataFrame:
+    """The staged incidents as of now: the distinct rows of each id's latest file day.
+
+    Rows without an id form one group. A row that several files of its day deliver is kept once,
+    with its latest load time.
+    """
+    staged = spark.read.parquet(out_path)
+    latest = latest_per_key(staged, "id", "extract_day", match_nulls=True)
+    columns = STAGED_SCHEMA.fieldNames()
+    rows = latest.groupBy(*[c for c in columns if c != "date_load"]).agg(F.max("date_load").alias("date_load"))
+    return rows.select(*columns)

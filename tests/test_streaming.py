@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from emberstar.operators.merge import latest_per_key
 from emberstar.plans.refine import refine
 from emberstar.plans.stage import staged_incidents
-from emberstar.plans.store import TableStore
 from emberstar.schema import EXTRACT_SCHEMA
 from emberstar.streaming import extract_stream as es
 
@@ -88,13 +87,13 @@ def test_streams_survive_a_restart(spark, landed):
     refined_out = os.path.join(folder, "refined")
     counts_out = os.path.join(folder, "counts")
     late_out = os.path.join(folder, "late")
-    store = TableStore(spark, os.path.join(folder, "staged"))
+    staged_out = os.path.join(folder, "staged")
 
     def run_all():
         es.stream_refine(spark, landing, refined_out, refined_out + "-cp", files_per_batch=1)
         es.stream_counts_by_district(spark, landing, counts_out, counts_out + "-cp", files_per_batch=2)
         es.stream_late_rows(spark, landing, late_out + "/counts", late_out + "/rows", late_out + "-cp")
-        es.stream_upsert_staging(spark, landing, store, os.path.join(folder, "staged-cp"), files_per_batch=2)
+        es.stream_upsert_staging(spark, landing, staged_out, os.path.join(folder, "staged-cp"), files_per_batch=2)
 
     run_all()
     land_day3()
@@ -116,9 +115,40 @@ def test_streams_survive_a_restart(spark, landed):
     assert on_time == {dt.date(2021, 9, 30): 3, dt.date(2021, 10, 2): 2, dt.date(2021, 10, 3): 1}
     assert spark.read.parquet(late_out + "/rows").count() == 2
 
-    staged = store.read("staged_incidents")
+    staged = es.current_staging(spark, staged_out)
     expected = staged_incidents(
         refine(latest_per_key(raw, "id", "extract_day", match_nulls=True), "incident_date")
     )
     assert _bag(staged) == _bag(expected)
     assert staged.where(F.col("id").isNull()).count() == 1
+
+
+def test_staging_is_the_same_however_files_are_cut_into_batches(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    north, late = dt.datetime(2021, 9, 30, 10), dt.datetime(2021, 10, 2, 1)
+    files = [
+        [_row(DAY2, 1, "2021-09-30T00:00:00", north, "North"), _row(DAY2, None, "N/A", None, "East")],
+        # A second file of the same day: another version, a repeated row and a row without id.
+        [
+            _row(DAY2, 1, "2021-09-30T00:00:00", north, "South"),
+            _row(DAY2, 1, "2021-09-30T00:00:00", north, "North"),
+            _row(DAY2, None, "N/A", None, "West"),
+        ],
+        # An older file that arrives last replaces nothing.
+        [_row(DAY1, 1, "2021-09-30T00:00:00", late, "Old"), _row(DAY1, 4, "2021-09-30T00:00:00", late, "Old")],
+    ]
+    for i, rows in enumerate(files):
+        out = str(tmp_path / f"file{i}")
+        spark.createDataFrame(rows, EXTRACT_SCHEMA).coalesce(1).write.parquet(out)
+        part = next(f for f in os.listdir(out) if f.endswith(".parquet"))
+        os.rename(os.path.join(out, part), landing / f"{i}.parquet")
+        os.utime(landing / f"{i}.parquet", (1_600_000_000 + i, 1_600_000_000 + i))
+    found = []
+    for n in (1, 2, None):
+        out = str(tmp_path / f"staged-{n}")
+        es.stream_upsert_staging(spark, str(landing), out, out + "-cp", files_per_batch=n)
+        found.append(_bag(es.current_staging(spark, out)))
+    assert found[0] == found[1] == found[2]
+    ids = [r.id for r in es.current_staging(spark, out).collect()]
+    assert sorted(ids, key=str) == [1, 1, 4, None, None]
