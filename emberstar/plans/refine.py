@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,24 +136,54 @@ def incremental_refine(
 
     The last processed day is kept in a small Parquet table at ``state_path``.
     New rows are appended into the partitions of their incident date, so rows
-    already there stay; partitions without new rows are not touched. The state
-    is recorded after the data write; a repeated run for a processed day finds
-    no newer rows and adds nothing. Returns the day now recorded.
+    already there stay; partitions without new rows are not touched. A repeated run for
+    a processed day finds no newer rows and adds nothing. The state holds a row
+    from before the data write and one from after it: where the second is
+    missing, the run before was cut off, and days whose rows its write did
+    commit are left out. Returns the day now recorded.
     """
     last = last_processed_day(spark, state_path)
-    batch = extract if last is None else extract.where(F.col(day_col) > F.lit(last))
+    newer = F.lit(True) if last is None else F.col(day_col) > F.lit(last)
+    batch = extract.where(newer)
     newest = batch.agg(F.max(day_col)).collect()[0][0]
     if newest is None:
         return last
+    started = last_processed_day(spark, state_path, done=False)
+    if started is not None and (last is None or started > last):
+        batch = batch.where(~F.col(day_col).isin(_written_days(spark, refined_path, normalized_name(day_col), last)))
+
+    def record(done: bool) -> None:
+        spark.createDataFrame([(newest, done)], _STATE).write.mode("append").parquet(state_path)
+
+    record(done=False)
     write_partitioned(refine(batch, date_col, load_time), refined_path, PARTITION_COLS, mode="append")
-    spark.createDataFrame([(newest,)], "last_day date").write.mode("append").parquet(state_path)
+    record(done=True)
     return newest
 
 
-def last_processed_day(spark: SparkSession, state_path: str) -> date | None:
-    """The latest day recorded at ``state_path``, or None before the first run."""
+_STATE = "last_day date, done boolean"
+
+
+def _written_days(spark: SparkSession, refined_path: str, day_col: str, last: date | None) -> list[date]:
+    """File days after ``last`` that the refined dataset holds; none before its first write."""
+    try:
+        refined = read_refined(spark, refined_path)
+    except AnalysisException as exc:
+        # Nothing was written, or only the unfinished files of a write that was cut off.
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return []
+        raise
+    rows = refined if last is None else refined.where(F.col(day_col) > F.lit(last))
+    return [r[0] for r in rows.select(day_col).distinct().collect() if r[0] is not None]
+
+
+def last_processed_day(spark: SparkSession, state_path: str, done: bool = True) -> date | None:
+    """The latest day recorded at ``state_path``, or None before the first run.
+
+    With ``done=False`` it is the latest day that a run has started on.
+    """
     try:
-        state = spark.read.parquet(state_path)
+        state = spark.read.schema(_STATE).parquet(state_path).where(F.col("done") == done)
     except Exception as exc:  # the state table does not exist yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
