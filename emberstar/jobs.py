@@ -45,7 +45,7 @@ from emberstar.plans.stage import (
     with_hash_keys,
 )
 from emberstar.plans.store import TableStore
-from emberstar.plans.warehouse import DailyLoad, StarFrames, load_warehouse as run_load, star_frames
+from emberstar.plans.warehouse import DailyLoad, LoadSpec, StarFrames, load_warehouse as run_load, star_frames
 from emberstar.schema import (
     BATTALION_ATTRS,
     DIMENSION_ATTRS,
@@ -72,6 +72,11 @@ def _refined_rows(spark, folder):
     return refine(_extract(spark, folder), "incident_date", utc_now_seconds())
 
 
+def _priors(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The dimensions from before the load, by name."""
+    return {name: table(spark, folder, f"dim_{name}_prior") for name in ("battalion", "district")}
+
+
 def _loaded(spark: SparkSession, folder: str, name: str = "warehouse") -> TableStore:
     """Run the daily load into a fresh store and return it."""
     store = TableStore(spark, scratch_path(spark, name))
@@ -80,8 +85,7 @@ def _loaded(spark: SparkSession, folder: str, name: str = "warehouse") -> TableS
         _extract(spark, folder),
         store,
         utc_now_seconds(),
-        table(spark, folder, "dim_battalion_prior"),
-        table(spark, folder, "dim_district_prior"),
+        _priors(spark, folder),
     )
     return store
 
@@ -210,26 +214,33 @@ def incremental_refine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- staging -----------------------------------------------------------------------
-def _staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    store = TableStore(spark, scratch_path(spark, "staging"))
-    load = DailyLoad(spark, _extract(spark, folder), store, utc_now_seconds(), keep_refined=False)
-    load.run(until="stage")
-    return store.read(name, store.done_in_run(load.run_id)[name])
+def _after_step(spark: SparkSession, folder: str, name: str, step: str, result: str) -> DataFrame:
+    """Run a load of split table ``name`` alone up to ``step``; return its table ``result``."""
+    full = LoadSpec()
+    spec = LoadSpec(
+        tables=tuple(t for t in full.tables if t.name == name),
+        dimensions=tuple(d for d in full.dimensions if d.name == name),
+    )
+    store = TableStore(spark, scratch_path(spark, "warehouse"))
+    prior = _priors(spark, folder)
+    load = DailyLoad(spark, _extract(spark, folder), store, utc_now_seconds(), prior, spec, keep_refined=False)
+    load.run(until=step)
+    return store.read(result, store.done_in_run(load.run_id)[result])
 
 
 def stage_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The staged incident table after the extract's batch is landed and upserted."""
-    return _staged(spark, folder, "staged_incidents")
+    return _after_step(spark, folder, "incidents", "stage", "staged_incidents")
 
 
 def stage_battalion(spark: SparkSession, folder: str) -> DataFrame:
     """The staged battalion members after the upsert."""
-    return _staged(spark, folder, "staged_battalion")
+    return _after_step(spark, folder, "battalion", "stage", "staged_battalion")
 
 
 def stage_district(spark: SparkSession, folder: str) -> DataFrame:
     """The staged district members after the upsert."""
-    return _staged(spark, folder, "staged_district")
+    return _after_step(spark, folder, "district", "stage", "staged_district")
 
 
 def _staged_with_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,38 +286,21 @@ def _load(spark: SparkSession, folder: str) -> TableStore:
     return _loaded(spark, folder)
 
 
-def _loaded_without_refined(spark: SparkSession, folder: str, until: str | None = None) -> tuple[TableStore, str]:
-    """Run the load (not writing the refined dataset) into a fresh store."""
-    store = TableStore(spark, scratch_path(spark, "warehouse"))
-    load = DailyLoad(
-        spark,
-        _extract(spark, folder),
-        store,
-        utc_now_seconds(),
-        table(spark, folder, "dim_battalion_prior"),
-        table(spark, folder, "dim_district_prior"),
-        keep_refined=False,
-    )
-    load.run(until=until)
-    return store, load.run_id
-
-
 def load_dim_battalion(spark: SparkSession, folder: str) -> DataFrame:
     """The battalion dimension after the load: prior members plus new keyed members."""
-    store, run = _loaded_without_refined(spark, folder, until="dim_battalion")
-    return store.read("dim_battalion", store.done_in_run(run)["dim_battalion"])
+    return _after_step(spark, folder, "battalion", "dim_battalion", "dim_battalion")
 
 
 def load_dim_district(spark: SparkSession, folder: str) -> DataFrame:
     """The district dimension after the load: prior members plus new keyed members."""
-    store, run = _loaded_without_refined(spark, folder, until="dim_district")
-    return store.read("dim_district", store.done_in_run(run)["dim_district"])
+    return _after_step(spark, folder, "district", "dim_district", "dim_district")
 
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The incident fact rebuilt by the load (published once complete)."""
-    store, _ = _loaded_without_refined(spark, folder)
-    return store.read("fact")
+    store = TableStore(spark, scratch_path(spark, "warehouse"))
+    prior = _priors(spark, folder)
+    return DailyLoad(spark, _extract(spark, folder), store, utc_now_seconds(), prior, keep_refined=False).run()
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,14 +311,7 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def restart_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after staging and started again; returns the finished fact."""
     store = TableStore(spark, scratch_path(spark, "restart"))
-    args = (
-        spark,
-        _extract(spark, folder),
-        store,
-        utc_now_seconds(),
-        table(spark, folder, "dim_battalion_prior"),
-        table(spark, folder, "dim_district_prior"),
-    )
+    args = (spark, _extract(spark, folder), store, utc_now_seconds(), _priors(spark, folder))
     run_load(*args, until="dim_battalion")
     return run_load(*args)
 
@@ -333,11 +320,11 @@ def rerun_idempotent_load(spark: SparkSession, folder: str) -> DataFrame:
     """The district dimension after the same load ran twice."""
     store = TableStore(spark, scratch_path(spark, "rerun"))
     extract = _extract(spark, folder)
-    priors = (table(spark, folder, "dim_battalion_prior"), table(spark, folder, "dim_district_prior"))
+    prior = _priors(spark, folder)
     first = utc_now_seconds()
-    run_load(spark, extract, store, first, *priors)
+    run_load(spark, extract, store, first, prior)
     second = first + timedelta(days=1)
-    run_load(spark, extract, store, second, *priors)
+    run_load(spark, extract, store, second, prior)
     return store.read("dim_district")
 
 

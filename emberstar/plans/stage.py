@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
@@ -35,7 +35,8 @@ class TableSpec:
     ``include`` wins over ``exclude`` when both are non-empty; with neither,
     every column is kept. ``hash_keys`` are added before any table is
     projected, so every table may select any of them. ``key`` is the column
-    the table is upserted by.
+    the table is upserted by. With a ``schema`` the rows are converted to it
+    (text in ``date_cols`` by the incident date rule) before repeats go.
     """
 
     name: str
@@ -43,6 +44,8 @@ class TableSpec:
     include: tuple[str, ...] = ()
     exclude: tuple[str, ...] = ()
     hash_keys: tuple[HashSpec, ...] = ()
+    schema: StructType | None = None
+    date_cols: tuple[str, ...] = ()
 
 
 def split_tables(
@@ -52,12 +55,18 @@ def split_tables(
 
     All hash keys of all specs are computed first, on the full rows; then
     each table keeps its columns (``choose_columns``) and drops exact repeats.
+    A table that holds everything its hash keys are made of is made distinct
+    before hashing, so the hash runs once per member and not once per row.
     Raises ``ValueError`` for a spec naming no key or an unknown column.
     """
-    keyed = df
-    for spec in specs:
-        for h in spec.hash_keys:
-            keyed = keyed.withColumn(h.name, hash_expr(list(h.cols), null_safe=null_safe))
+    hashes = {h.name: h for spec in specs for h in spec.hash_keys}
+
+    def hashed(rows: DataFrame, keys: Iterable[HashSpec]) -> DataFrame:
+        for h in keys:
+            rows = rows.withColumn(h.name, hash_expr(list(h.cols), null_safe=null_safe))
+        return rows
+
+    keyed = hashed(df, hashes.values())
     out = {}
     for spec in specs:
         if not spec.key:
@@ -66,24 +75,36 @@ def split_tables(
         missing = [c for c in cols + [spec.key] if c not in keyed.columns]
         if missing:
             raise ValueError(f"table {spec.name!r} names unknown columns {missing}")
-        out[spec.name] = keyed.select(*cols).distinct()
+        own = [hashes[c] for c in cols if c in hashes]
+        plain = [c for c in cols if c not in hashes]
+        if spec.schema is not None:
+            out[spec.name] = conform_schema(keyed.select(*cols), spec.schema, spec.date_cols).distinct()
+        elif own and all(set(h.cols) <= set(plain) for h in own):
+            out[spec.name] = hashed(df.select(*plain).distinct(), own).select(*cols)
+        else:
+            out[spec.name] = keyed.select(*cols).distinct()
     return out
 
 
 # The incident model's split: the detail table keyed by id, and the two member
-# tables keyed by their hash keys.
+# tables keyed by their hash keys. Each names the hash keys it holds, so a load
+# may take any of them alone.
+BATTALION_HASH = HashSpec(BATTALION_KEY, tuple(BATTALION_ATTRS))
+DISTRICT_HASH = HashSpec(DISTRICT_KEY, tuple(DISTRICT_ATTRS))
 INCIDENT_TABLES = (
     TableSpec(
         name="incidents",
         key="id",
         exclude=tuple(BATTALION_ATTRS + DISTRICT_ATTRS + ["source_file", "extract_day"]),
-        hash_keys=(
-            HashSpec(DISTRICT_KEY, tuple(DISTRICT_ATTRS)),
-            HashSpec(BATTALION_KEY, tuple(BATTALION_ATTRS)),
-        ),
+        hash_keys=(DISTRICT_HASH, BATTALION_HASH),
     ),
-    TableSpec(name="battalion", key=BATTALION_KEY, include=(BATTALION_KEY, *BATTALION_ATTRS)),
-    TableSpec(name="district", key=DISTRICT_KEY, include=(DISTRICT_KEY, *DISTRICT_ATTRS)),
+    TableSpec("battalion", BATTALION_KEY, (BATTALION_KEY, *BATTALION_ATTRS), hash_keys=(BATTALION_HASH,)),
+    TableSpec("district", DISTRICT_KEY, (DISTRICT_KEY, *DISTRICT_ATTRS), hash_keys=(DISTRICT_HASH,)),
+)
+# The same split with the detail table in its declared order and types.
+STAGED_TABLES = (
+    replace(INCIDENT_TABLES[0], schema=STAGED_SCHEMA, date_cols=("incident_date",)),
+    *INCIDENT_TABLES[1:],
 )
 
 

@@ -7,7 +7,10 @@ Steps, in order (each publishes its tables through a ``TableStore``):
 * ``stage``: the staged tables, each batch upserted by its key;
 * ``dim_battalion``, ``dim_district``: dimensions with surrogate keys;
 * ``calendar``: the date dimension, only when none exists yet;
-* ``fact``: the fact table, rebuilt from the staged incidents.
+* ``fact``: the fact table, rebuilt from the staged tables.
+
+The tables, dimensions and fact named here are those of ``LoadSpec``'s defaults;
+a spec of one's own loads extracts of another shape.
 
 A run is named after its load time. Restarting a run with the same load time
 skips the steps it already recorded and rewrites only the unfinished one; the
@@ -17,53 +20,91 @@ the tables readers see unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberstar.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar
 from emberstar.operators.star import build_fact, load_dimension
 from emberstar.plans.refine import refine
+from emberstar.plans.sql import sql_transform
 from emberstar.plans.stage import (
+    STAGED_TABLES,
+    TableSpec,
     battalion_members,
     district_members,
+    split_tables,
     staged_incidents,
     upsert_staged,
 )
 from emberstar.plans.store import TableStore
 from emberstar.schema import (
-    BATTALION_ATTRS,
     BATTALION_KEY,
     DIM_BATTALION_SCHEMA,
     DIM_DISTRICT_SCHEMA,
-    DISTRICT_ATTRS,
     DISTRICT_KEY,
     PARTITION_COLS,
 )
 from emberstar.session import whole_seconds
 
-STEPS = ("refine", "land", "stage", "dim_battalion", "dim_district", "calendar", "fact")
+
+@dataclass(frozen=True)
+class DimensionSpec:
+    """A dimension ``dim_{name}``: the members of split table ``name``, numbered in column ``sk``."""
+
+    name: str
+    sk: str
 
 
 @dataclass(frozen=True)
 class LoadSpec:
-    """What a load needs besides its input: the date column and calendar bounds.
+    """What a load needs besides its input.
+
+    ``date_col`` is the extract's date, by which refined rows are partitioned. ``tables`` are
+    split out of the refined rows, landed and upserted by their keys; ``match_nulls`` makes
+    the upserts treat NULL keys as one key, so rows without an id are replaced rather than
+    piling up on every run. ``dimensions`` number the members of some of these tables.
 
-    ``match_nulls`` makes the staged upsert treat NULL ids as one key, so rows
-    without an id are replaced rather than piling up on every run.
+    ``fact_query`` is SQL over the views ``staged_{table}``, ``dim_{dimension}`` and
+    ``dim_date``; without it the fact is the incidents with their surrogate keys.
     """
 
     date_col: str = "incident_date"
     calendar_start: date = DEFAULT_START
     calendar_end: date = DEFAULT_END
     match_nulls: bool = True
+    tables: tuple[TableSpec, ...] = STAGED_TABLES
+    dimensions: tuple[DimensionSpec, ...] = (
+        DimensionSpec("battalion", "sk_battalion"),
+        DimensionSpec("district", "sk_district"),
+    )
+    fact_query: str | None = None
 
     def __post_init__(self):
         if self.calendar_start > self.calendar_end:
             raise ValueError("calendar_start must not be after calendar_end")
         if not self.date_col:
             raise ValueError("date_col is required")
+        names = [t.name for t in self.tables]
+        if not names or len(set(names)) < len(names):
+            raise ValueError("a load needs tables with different names")
+        unknown = [d.name for d in self.dimensions if d.name not in names or d.name == "date"]
+        if unknown:
+            raise ValueError(f"dimensions {unknown} are not among the tables, or take the calendar's name")
+
+    @property
+    def steps(self) -> tuple[str, ...]:
+        return ("refine", "land", "stage", *[f"dim_{d.name}" for d in self.dimensions], "calendar", "fact")
+
+    @property
+    def makes_fact(self) -> bool:
+        """Whether the spec has all that its fact is made of."""
+        standard = {"staged_incidents", "dim_battalion", "dim_district"}
+        has = {f"staged_{t.name}" for t in self.tables} | {f"dim_{d.name}" for d in self.dimensions}
+        return bool(self.fact_query) or standard <= has
 
 
 def run_name(load_time: datetime) -> str:
@@ -73,9 +114,11 @@ def run_name(load_time: datetime) -> str:
 class DailyLoad:
     """One daily load into ``store``; ``run(until=...)`` may stop after any step.
 
-    With ``keep_refined=False`` the refined rows are not written; later steps
-    refine the raw extract on the fly (the same rows, since refining is a
-    projection with the run's fixed load time).
+    ``prior`` holds dimensions from before the first load, by name. With
+    ``keep_refined=False`` the refined dataset is not written. Later steps
+    refine the raw extract on the fly either way (the same rows, since refining
+    is a projection with the run's fixed load time), so they read only the
+    columns they need and none of the day folders.
     """
 
     def __init__(
@@ -84,8 +127,7 @@ class DailyLoad:
         raw: DataFrame,
         store: TableStore,
         load_time: datetime | None = None,
-        prior_battalion: DataFrame | None = None,
-        prior_district: DataFrame | None = None,
+        prior: Mapping[str, DataFrame] | None = None,
         spec: LoadSpec = LoadSpec(),
         keep_refined: bool = True,
     ):
@@ -95,110 +137,89 @@ class DailyLoad:
         self.store = store
         self.load_time = whole_seconds(load_time)
         self.run_id = run_name(self.load_time)
-        self.prior_battalion = prior_battalion
-        self.prior_district = prior_district
+        self.prior = dict(prior or {})
         self.spec = spec
         if spec.date_col not in raw.columns:
             raise ValueError(f"date column {spec.date_col!r} is not among the extract's columns")
+        self.dimensions = {f"dim_{d.name}": d for d in spec.dimensions}
         # Versions readers saw before this run; fixed at the start so a resumed
         # run keeps upserting into the same previous state.
-        self.before = {
-            t: store.current_location(t)
-            for t in ("staged_incidents", "staged_battalion", "staged_district",
-                      "dim_battalion", "dim_district", "dim_date")
-        }
+        kept = [f"staged_{t.name}" for t in spec.tables] + [*self.dimensions, "dim_date"]
+        self.before = {t: store.current_location(t) for t in kept}
 
     def _table(self, name: str) -> DataFrame:
-        if name == "refined" and not self.keep_refined:
-            return refine(self.raw, self.spec.date_col, self.load_time)
-        done = self.store.done_in_run(self.run_id)
-        return self.store.read(name, done[name])
+        return self.store.read(name, self.store.done_in_run(self.run_id)[name])
 
-    def _prior(self, name: str) -> DataFrame | None:
+    def _before(self, name: str) -> DataFrame | None:
         loc = self.before.get(name)
         return self.store.read(name, loc) if loc else None
 
     def run(self, until: str | None = None) -> DataFrame | None:
         """Run the remaining steps; return the fact once committed, else None."""
-        if until is not None and until not in STEPS:
-            raise ValueError(f"unknown step {until!r}; steps are {STEPS}")
+        if until is not None and until not in self.spec.steps:
+            raise ValueError(f"unknown step {until!r}; steps are {self.spec.steps}")
+        if until in (None, "fact") and not self.spec.makes_fact:
+            raise ValueError("a load of these tables needs a fact_query")
         if self.store.is_committed(self.run_id):
             return self.store.read("fact")
         if not self.store.done_in_run(self.run_id) and self.raw.isEmpty():
             # Nothing landed: keep every published table as it is.
             return self.store.read("fact")
-        for step in STEPS:
+        for step in self.spec.steps:
             if not self._step_done(step):
-                getattr(self, f"_do_{step}")()
+                if step in self.dimensions:
+                    self._do_dimension(self.dimensions[step])
+                else:
+                    getattr(self, f"_do_{step}")()
             if step == until:
                 return None
         self.store.commit(self.run_id)
         return self.store.read("fact")
 
     def _step_done(self, step: str) -> bool:
-        done = self.store.done_in_run(self.run_id)
-        tables = {
-            "refine": ["refined"],
-            "land": ["landing_incidents", "landing_battalion", "landing_district"],
-            "stage": ["staged_incidents", "staged_battalion", "staged_district"],
-            "dim_battalion": ["dim_battalion"],
-            "dim_district": ["dim_district"],
-            "calendar": ["dim_date"],
-            "fact": ["fact"],
-        }[step]
         if step == "calendar" and self.before["dim_date"] is not None:
             return True
         if step == "refine" and not self.keep_refined:
             return True
+        done = self.store.done_in_run(self.run_id)
+        tables = {
+            "refine": ["refined"],
+            "land": [f"landing_{t.name}" for t in self.spec.tables],
+            "stage": [f"staged_{t.name}" for t in self.spec.tables],
+            "calendar": ["dim_date"],
+        }.get(step, [step])
         return all(t in done for t in tables)
 
     def _write(self, table: str, df: DataFrame, partition_cols: tuple[str, ...] = ()) -> None:
         self.store.write_step(self.run_id, table, df, partition_cols)
 
+    def _refined(self) -> DataFrame:
+        return refine(self.raw, self.spec.date_col, self.load_time)
+
     def _do_refine(self) -> None:
-        refined = refine(self.raw, self.spec.date_col, self.load_time)
-        self._write("refined", refined, tuple(PARTITION_COLS))
+        self._write("refined", self._refined(), tuple(PARTITION_COLS))
 
     def _do_land(self) -> None:
-        refined = self._table("refined")
-        self._write("landing_incidents", staged_incidents(refined))
-        # Both member tables come from one scan: the distinct attribute
-        # combinations are few (members, not rows) and kept for the two writes.
-        combos = refined.select(*BATTALION_ATTRS, *DISTRICT_ATTRS).distinct().persist()
-        try:
-            self._write("landing_battalion", battalion_members(combos))
-            self._write("landing_district", district_members(combos))
-        finally:
-            combos.unpersist()
+        for name, rows in split_tables(self._refined(), self.spec.tables).items():
+            self._write(f"landing_{name}", rows)
 
     def _do_stage(self) -> None:
-        for name, key, nulls in (
-            ("incidents", "id", self.spec.match_nulls),
-            ("battalion", BATTALION_KEY, False),
-            ("district", DISTRICT_KEY, False),
-        ):
-            merged = upsert_staged(
-                self._prior(f"staged_{name}"), self._table(f"landing_{name}"), key, nulls
-            )
-            self._write(f"staged_{name}", merged)
-
-    def _do_dim_battalion(self) -> None:
-        prior = self._prior("dim_battalion")
+        for t in self.spec.tables:
+            batch = self._table(f"landing_{t.name}")
+            # A hash key is never NULL, so only other keys need the NULL-safe match.
+            nulls = self.spec.match_nulls and t.key not in {h.name for h in t.hash_keys}
+            self._write(f"staged_{t.name}", upsert_staged(self._before(f"staged_{t.name}"), batch, t.key, nulls))
+
+    def _do_dimension(self, dimension: DimensionSpec) -> None:
+        name, sk = f"dim_{dimension.name}", dimension.sk
+        key = next(t.key for t in self.spec.tables if t.name == dimension.name)
+        members = self._table(f"staged_{dimension.name}")
+        prior = self._before(name)
         if prior is None:
-            prior = self.prior_battalion
-        members = self._table("staged_battalion")
+            prior = self.prior.get(dimension.name)
         if prior is None:
-            prior = self.spark.createDataFrame([], DIM_BATTALION_SCHEMA)
-        self._write("dim_battalion", load_dimension(prior, members, BATTALION_KEY, "sk_battalion"))
-
-    def _do_dim_district(self) -> None:
-        prior = self._prior("dim_district")
-        if prior is None:
-            prior = self.prior_district
-        members = self._table("staged_district")
-        if prior is None:
-            prior = self.spark.createDataFrame([], DIM_DISTRICT_SCHEMA)
-        self._write("dim_district", load_dimension(prior, members, DISTRICT_KEY, "sk_district"))
+            prior = members.select(F.lit(None).cast("bigint").alias(sk), *members.columns).where(F.lit(False))
+        self._write(name, load_dimension(prior, members, key, sk))
 
     def _do_calendar(self) -> None:
         cal = build_calendar(self.spark, self.spec.calendar_start, self.spec.calendar_end)
@@ -206,12 +227,17 @@ class DailyLoad:
 
     def _do_fact(self) -> None:
         done = self.store.done_in_run(self.run_id)
-        cal_loc = done.get("dim_date") or self.before["dim_date"]
+        calendar = self.store.read("dim_date", done.get("dim_date") or self.before["dim_date"])
+        if self.spec.fact_query:
+            names = [f"staged_{t.name}" for t in self.spec.tables] + list(self.dimensions)
+            views = {name: self._table(name) for name in names} | {"dim_date": calendar}
+            self._write("fact", sql_transform(self.spark, views, self.spec.fact_query))
+            return
         fact = build_fact(
             self._table("staged_incidents"),
             self._table("dim_battalion"),
             self._table("dim_district"),
-            self.store.read("dim_date", cal_loc),
+            calendar,
             date_col="incident_date",
             # Staged rows are distinct by construction when NULL ids match:
             # every upsert keeps target and batch rows with disjoint ids.
@@ -225,14 +251,12 @@ def load_warehouse(
     raw: DataFrame,
     store: TableStore,
     load_time: datetime | None = None,
-    prior_battalion: DataFrame | None = None,
-    prior_district: DataFrame | None = None,
+    prior: Mapping[str, DataFrame] | None = None,
     spec: LoadSpec = LoadSpec(),
     until: str | None = None,
 ) -> DataFrame | None:
     """Run (or resume) the daily load; return the committed fact, or None when stopped early."""
-    load = DailyLoad(spark, raw, store, load_time, prior_battalion, prior_district, spec)
-    return load.run(until=until)
+    return DailyLoad(spark, raw, store, load_time, prior, spec).run(until=until)
 
 
 @dataclass(frozen=True)
@@ -259,8 +283,7 @@ def star_frames(
     For reports and checks over one extract: the batch is refined, staged and
     keyed exactly as ``DailyLoad`` does into an empty store, so the fact
     equals the one a load publishes. Only the dimension checks (one tuple per
-    new key, the prior maximum key) run eagerly; everything else stays lazy
-    and Catalyst prunes what a report does not read.
+    new key, the prior maximum key) run eagerly; everything else stays lazy.
     """
     refined = refine(raw, spec.date_col, whole_seconds(load_time))
     staged = staged_incidents(refined)

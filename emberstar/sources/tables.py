@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def scan_table(
@@ -41,8 +42,16 @@ def scan_table(
     return spark.read.jdbc(url, name, properties=props)
 
 
+def _quote_part(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _quote(name: str) -> str:
-    return ".".join(f"`{part}`" for part in name.split("."))
+    return ".".join(map(_quote_part, name.split(".")))
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def register_dataset(
@@ -51,27 +60,28 @@ def register_dataset(
     path: str,
     fmt: str = "parquet",
     partition_cols: Sequence[str] = (),
+    schema: StructType | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Make the files at ``path`` queryable as table ``name``, partitions included.
 
-    The table is external: dropping it leaves the files. Its schema and
-    partition columns come from the files and folder names; partitions are
-    then discovered, since a partitioned table with none registered reads as
-    empty. Call ``discover_partitions`` again after later writes.
+    The table is external: dropping it leaves the files. Without a ``schema`` its columns come
+    from the files and folder names. Reader ``options`` are kept with the table; CSV files are
+    read with a header and doubled quotes unless they say otherwise. Partitions are then
+    discovered, since a partitioned table with none registered reads as empty. Call
+    ``discover_partitions`` again after later writes.
     """
+    given = ({"header": "true", "escape": '"'} if fmt == "csv" else {}) | dict(options or {})
+    if schema is None:
+        schema = spark.read.options(**given).format(fmt).load(path).schema
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    ddl = f"CREATE TABLE {_quote(name)} USING {fmt} LOCATION '{path}'"
+    columns = ", ".join(f"{_quote_part(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    ddl = f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt}"
+    if given:
+        ddl += " OPTIONS (" + ", ".join(f"{_text(k)} = {_text(v)}" for k, v in given.items()) + ")"
     if partition_cols:
-        # The schema comes from the files; the partition columns are named so
-        # the catalog tracks them.
-        sample = spark.read.format(fmt).load(path)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sample.schema.fields)
-        parts = ", ".join(f"`{c}`" for c in partition_cols)
-        ddl = (
-            f"CREATE TABLE {_quote(name)} ({cols}) USING {fmt} "
-            f"PARTITIONED BY ({parts}) LOCATION '{path}'"
-        )
-    spark.sql(ddl)
+        ddl += f" PARTITIONED BY ({', '.join(map(_quote_part, partition_cols))})"
+    spark.sql(f"{ddl} LOCATION {_text(path)}")
     if partition_cols:
         discover_partitions(spark, name)
     return spark.table(name)

@@ -13,8 +13,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from emberstar.operators.columns import normalize_columns
 from emberstar.plans import reports
 from emberstar.plans.refine import read_refined, refine_extract
+from emberstar.plans.stage import HashSpec, TableSpec
 from emberstar.plans.store import TableStore
-from emberstar.plans.warehouse import DailyLoad, load_warehouse, star_frames
+from emberstar.plans.warehouse import DailyLoad, DimensionSpec, LoadSpec, load_warehouse, star_frames
 from emberstar.sources.files import scan_csv
 
 EXTRACT_CSV = """ID,Incident Date,Battalion,Station Area,Neighborhood District,City,Zipcode,Estimated Property Loss
@@ -152,11 +153,64 @@ def test_empty_extract_changes_nothing(spark, raw):
 
 
 def test_bad_spec_fails_early(spark, raw):
-    from emberstar.plans.warehouse import LoadSpec
-
     with pytest.raises(ValueError):
         LoadSpec(calendar_start=dt.date(2022, 1, 1), calendar_end=dt.date(2021, 1, 1))
     with pytest.raises(ValueError):
         load_warehouse(spark, normalize_columns(raw), _store(spark), LOAD_TIME, spec=LoadSpec(date_col="nope"))
     with pytest.raises(ValueError):
         load_warehouse(spark, normalize_columns(raw), _store(spark), LOAD_TIME, until="nope")
+
+
+def test_a_spec_loads_an_extract_of_another_shape(spark):
+    """Inspections with their own split, dimension and fact query, over two loads."""
+    inspections = TableSpec(
+        "inspections", "permit", exclude=("inspector", "office", "year", "month", "day", "date_load"),
+        hash_keys=(HashSpec("id_inspector", ("inspector", "office")),),
+    )
+    inspectors = TableSpec(
+        "inspector", "id_inspector", include=("id_inspector", "inspector", "office"),
+        hash_keys=(HashSpec("id_inspector", ("inspector", "office")),),
+    )
+    spec = LoadSpec(
+        date_col="visited",
+        tables=(inspections, inspectors),
+        dimensions=(DimensionSpec("inspector", "sk_inspector"),),
+        fact_query="""
+            SELECT i.permit, i.passed, d.sk_inspector, c.sk_date
+            FROM staged_inspections i
+            LEFT JOIN dim_inspector d ON i.id_inspector = d.id_inspector
+            LEFT JOIN dim_date c ON to_date(i.visited) = to_date(c.date)
+        """,
+    )
+    columns = "permit int, visited string, inspector string, office string, passed boolean"
+    first = spark.createDataFrame(
+        [(1, "2002-01-01", "Ann", "N", True), (1, "2002-01-01", "Ann", "N", True), (2, "2002-01-03", "Bo", None, False)],
+        columns,
+    )
+    second = spark.createDataFrame([(2, "2002-01-04", "Ann", "N", True), (3, None, "Cy", "S", None)], columns)
+    store = _store(spark)
+    fact = load_warehouse(spark, first, store, LOAD_TIME, spec=spec)
+    keys = {r.inspector: r.sk_inspector for r in store.read("dim_inspector").collect()}
+    day = store.read("dim_date").agg(F.min("sk_date")).first()[0]
+    assert sorted(keys.values()) == [1, 2]
+    assert sorted(map(tuple, fact.collect())) == [(1, True, keys["Ann"], day), (2, False, keys["Bo"], day + 2)]
+
+    fact = load_warehouse(spark, second, store, LOAD_TIME + dt.timedelta(days=1), spec=spec)
+    after = {r.inspector: r.sk_inspector for r in store.read("dim_inspector").collect()}
+    assert after == keys | {"Cy": 3}
+    assert sorted(map(tuple, fact.collect()), key=lambda r: r[0]) == [
+        (1, True, keys["Ann"], day), (2, True, keys["Ann"], day + 3), (3, None, 3, None),
+    ]
+
+
+def test_a_load_of_one_table_writes_no_other(spark, raw):
+    store = _store(spark)
+    only = tuple(t for t in LoadSpec().tables if t.name == "battalion")
+    spec = LoadSpec(tables=only, dimensions=())
+    load = DailyLoad(spark, normalize_columns(raw), store, LOAD_TIME, spec=spec, keep_refined=False)
+    load.run(until="stage")
+    assert set(store.done_in_run(load.run_id)) == {"landing_battalion", "staged_battalion"}
+    with pytest.raises(ValueError, match="fact_query"):
+        load.run()
+    with pytest.raises(ValueError, match="not among the tables"):
+        LoadSpec(tables=only)

@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberstar.plans.refine import refine
 from emberstar.sinks.files import reads_path, write_partitioned
@@ -96,3 +97,19 @@ def test_overwrite_guard_sees_through_spellings(spark, tmp_path, monkeypatch):
             write_partitioned(df, path, partition_cols=())
     assert not reads_path(df, f"{folder}2")
     assert spark.read.parquet(str(folder)).count() == 3
+
+
+def test_registered_csv_files_keep_header_names_and_codes(spark, tmp_path):
+    folder = tmp_path / "it's raw"
+    folder.mkdir()
+    (folder / "a.csv").write_text('ID,Station Area,Address\n1,01,"5 ""Old"" Rd, rear"\n')
+    (folder / "b.csv").write_text("ID,Station Area,Address\n2,1,\n")
+    t = register_dataset(spark, "raw_csv_rows", str(folder), fmt="csv")
+    assert t.columns == ["ID", "Station Area", "Address"]
+    assert sorted(map(tuple, t.collect())) == [("1", "01", '5 "Old" Rd, rear'), ("2", "1", None)]
+    typed = register_dataset(
+        spark, "raw_csv_rows", str(folder), fmt="csv",
+        schema=StructType.fromDDL("id int, station string, address string"),
+    )
+    assert spark.table("raw_csv_rows").where("id = 2").select("station").first().station == "1"
+    assert typed.schema["id"].dataType.simpleString() == "int"
