@@ -59,11 +59,22 @@ ASSIGN = Rule(
 ACCESS = Rule("access", 1, r"AKIA[A-Z0-9]+", least=20, needles=("akia",))
 # Shorter runs can't pass, and a longer run is matched whole either way.
 HEX = Rule("hex", 1, r"[0-9a-f]{24,}", least=24)
+# A key reaches to its END line. One that was cut off has none; then the lines that follow count
+# as long as they look like parts of a key. Line breaks may be escaped, as in JSON.
+PRIVATE_KEY = Rule(
+    "private_key",
+    2,
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\s|\\[nr])+(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*"
+    r"|[A-Za-z0-9+/=]{40,}(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]+\Z)?))*)",
+    needles=("private key",),
+)
 RULES = (
     ASSIGN,
     ACCESS,
     HEX,
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", needles=("private key",)),
+    PRIVATE_KEY,
     Rule("hosted_token", 1, r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,})", needles=("gh", "xox")),
     Rule("web_token", 1, r"\beyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,}", needles=("eyj",)),
     Rule("url_login", 1, r"\b[a-zA-Z][a-zA-Z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@[^\s/@]+", needles=("://",)),
