@@ -20,7 +20,8 @@ def match_records(extract: DataFrame, feed: DataFrame) -> DataFrame:
     change it, so records of one incident share it; the station (leading
     zeros ignored) must agree too. Records are grouped by (alarm time,
     station): a group is one incident, its ``matched_id`` the smallest id in
-    it. Extract rows also carry the folded address and first unit: a group
+    it. Where no record of an incident has an id, ``matched_id`` is null and
+    ``alarm_dttm`` and ``station`` name the group. Extract rows also carry the folded address and first unit: a group
     whose extract rows disagree on either is marked ``review`` in
     ``confidence``, otherwise ``high``. Only groups holding two or more records are considered, and only
     records without an id or with another id are returned. Grouping (not
@@ -61,7 +62,6 @@ def match_records(extract: DataFrame, feed: DataFrame) -> DataFrame:
     ).select(recs["*"], "matched_id", "group_records", "group_ids", "group_addresses", "group_units")
     flagged = joined.where(
         (F.col("group_records") >= 2)
-        & F.col("matched_id").isNotNull()
         & (F.col("id").isNull() | (F.col("id") != F.col("matched_id")))
     )
     # Extract records of one incident also agree on address and first unit;
