@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberstar.llm.quality_rules import STOP_WORDS
+from emberstar.llm.tables import stored
 
 STOPS = frozenset(word.encode() for word in STOP_WORDS)
 BUCKETS = 16
+TEXT_FEATURES = 5
 
 
 def _bytes(pattern: str) -> np.ndarray:
@@ -60,13 +63,23 @@ def views(texts: pd.Series, fields: list[pd.Series]) -> tuple[np.ndarray, np.nda
         text_rows.append(text_view(raw, counts))
         metadata_rows.append(metadata_view(counts, tuple(own)))
     width = len(MARKS) + 1 + BUCKETS
-    return np.array(text_rows).reshape(-1, 5), np.array(metadata_rows).reshape(-1, width)
+    return np.array(text_rows).reshape(-1, TEXT_FEATURES), np.array(metadata_rows).reshape(-1, width)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _wide(x: np.ndarray) -> np.ndarray:
+    return np.hstack([x, x**2])
+
+
+def _moments(x: np.ndarray) -> np.ndarray:
+    """Number of rows, then sums and sums of squares of the features and their squares."""
+    wide = _wide(x)
+    return np.concatenate([[len(x)], wide.sum(axis=0), (wide**2).sum(axis=0)])
+
+
 @dataclass
 class Logistic:
     """Logistic regression on standardised features and their squares."""
@@ -75,30 +88,48 @@ class Logistic:
     scale: np.ndarray
     weights: np.ndarray
 
-    @staticmethod
-    def _wide(x: np.ndarray) -> np.ndarray:
-        return np.hstack([x, x**2])
+    @classmethod
+    def untrained(cls, moments: np.ndarray) -> Logistic:
+        """A model without an opinion, for features with these ``_moments``."""
+        mean, squares = np.split(moments[1:] / moments[0], 2)
+        return cls(mean, np.sqrt(np.maximum(squares - mean**2, 0)) + 1e-6, np.zeros(len(mean) + 1))
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Logistic:
-        """Newton steps on the penalised likelihood."""
-        wide = cls._wide(x)
-        mean, scale = wide.mean(axis=0), wide.std(axis=0) + 1e-6
-        design = np.hstack([(wide - mean) / scale, np.ones((len(x), 1))])
-        ridge = np.diag([penalty] * wide.shape[1] + [1e-3])
-        weights = np.zeros(design.shape[1])
-        for _ in range(25):
-            p = _sigmoid(design @ weights)
-            slope = design.T @ (p - y) + ridge @ weights
-            step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + ridge, slope)
-            weights -= step * min(1.0, 5 / (np.abs(step).max() + 1e-9))
-            if np.abs(step).max() < 1e-4:
-                break
-        return cls(mean, scale, weights)
+    def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
+        model = cls.untrained(_moments(x))
+        design = model.design(x)
+        return _fitted([model], lambda models: [newton_sums(design, y, models[0].weights)])[0]
+
+    def design(self, x: np.ndarray) -> np.ndarray:
+        return np.hstack([np.clip((_wide(x) - self.mean) / self.scale, -8, 8), np.ones((len(x), 1))])
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        wide = np.clip((self._wide(x) - self.mean) / self.scale, -8, 8)
-        return wide @ self.weights[:-1] + self.weights[-1]
+        return self.design(x) @ self.weights
+
+
+def newton_sums(design: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope (first column) and curvature of the negative log-likelihood; those of parts add up."""
+    p = _sigmoid(design @ weights)
+    return np.column_stack([design.T @ (p - y), (design * (p * (1 - p))[:, None]).T @ design])
+
+
+def _fitted(
+    models: list[Logistic], sums: Callable[[list[Logistic]], list[np.ndarray]], penalty: float = 1.0
+) -> list[Logistic]:
+    """Newton steps on the penalised likelihoods of all models together, from zero weights."""
+    models = [replace(model, weights=np.zeros_like(model.weights)) for model in models]
+    for _ in range(25):
+        longest, better = 0.0, []
+        for model, found in zip(models, sums(models)):
+            ridge = np.diag([penalty] * len(model.mean) + [1e-3])
+            step = np.linalg.solve(found[:, 1:] + ridge, found[:, 0] + ridge @ model.weights)
+            size = np.abs(step).max()
+            better.append(replace(model, weights=model.weights - step * min(1.0, 5 / (size + 1e-9))))
+            longest = max(longest, size)
+        models = better
+        if longest < 1e-4:
+            break
+    return models
 
 
 @dataclass
@@ -114,90 +145,155 @@ class CoTrained:
         return np.stack([*map(_sigmoid, logits), _sigmoid((logits[0] + logits[1]) / 2)], axis=1)
 
 
+Views = tuple[np.ndarray, np.ndarray]
+# Sums what a function makes of both views of all unlabelled documents, given to it in parts.
+Pool = Callable[[Callable[[Views], np.ndarray]], np.ndarray]
+STEPS, STEP = 1024, 0.02
+
+
+@dataclass
+class Lesson:
+    """Labels that one view gives: good from logit ``high`` on, bad up to ``low``."""
+
+    weights: np.ndarray
+    low: float
+    high: float
+
+
+def taught(design: np.ndarray, lessons: list[Lesson]) -> np.ndarray:
+    """For each row the label of the first lesson that has one, otherwise NaN."""
+    labels = np.full(len(design), np.nan)
+    for lesson in lessons:
+        logit = design @ lesson.weights
+        labels[np.isnan(labels) & (logit >= lesson.high)] = 1.0
+        labels[np.isnan(labels) & (logit <= lesson.low)] = 0.0
+    return labels
+
+
 def co_train(
-    labelled: tuple[np.ndarray, np.ndarray],
-    y: np.ndarray,
-    pool: tuple[np.ndarray, np.ndarray],
-    rounds: int = 5,
-    confidence: float = 0.98,
-    share: float = 0.1,
+    labelled: Views, y: np.ndarray, pool: Pool, rounds: int = 5, confidence: float = 0.98, share: float = 0.1
 ) -> CoTrained | None:
     """Let two views teach each other.
 
     A fifth of the labelled rows is set aside for calibration. In every round each view labels
-    the pool rows it is most confident about (at least ``confidence``, at most ``share`` of the
-    pool, in the proportion of the known classes) for the *other* view, which is then fitted
-    again. Without two rows of each class for fitting and calibration there is no model.
+    the documents of the pool it is most confident about (at least ``confidence``, about
+    ``share`` of the pool and all that are as sure, in the proportion of the known classes) for
+    the *other* view, which is then fitted again. Labels taught in this way weigh together at
+    most as much as the known ones, so a large pool does not drown them. Without two rows of each
+    class for fitting and calibration there is no model.
     """
     aside = np.arange(len(y)) % 5 == 0
     for part in (aside, ~aside):
         if min((y[part] == 0).sum(), (y[part] == 1).sum()) < 2:
             return None
     known, known_y = [x[~aside] for x in labelled], y[~aside]
-    taught: list[dict[int, float]] = [{}, {}]
-
-    def fitted(view: int) -> Logistic:
-        rows = list(taught[view])
-        return Logistic.fit(np.vstack([known[view], pool[view][rows]]), np.concatenate([known_y, [taught[view][r] for r in rows]]))
-
-    models = [fitted(0), fitted(1)]
-    good = known_y.mean()
-    for _ in range(rounds if len(pool[0]) else 0):
+    moments = [_moments(x) for x in known]
+    found = pool(lambda both: np.concatenate([_moments(x) for x in both]))
+    size = int(found[0]) if len(found) else 0
+    if size:
+        moments = [a + b for a, b in zip(moments, np.split(found, [len(moments[0])]))]
+    models = [Logistic.untrained(m) for m in moments]
+    designs = [m.design(x) for m, x in zip(models, known)]
+    lessons: tuple[list[Lesson], list[Lesson]] = ([], [])
+
+    def sums(models: list[Logistic]) -> list[np.ndarray]:
+        own = [newton_sums(design, known_y, m.weights) for design, m in zip(designs, models)]
+        if not lessons[0]:
+            return own
+        more = np.split(pool(lambda both: _taught_sums(models, lessons, both)), [own[0].size + 1])
+        return [a + b[1:].reshape(a.shape) * min(1.0, len(known_y) / max(1.0, b[0])) for a, b in zip(own, more)]
+
+    models = _fitted(models, sums)
+    least, good = float(np.log(confidence / (1 - confidence))), known_y.mean()
+    for _ in range(rounds if size else 0):
+        counts = pool(lambda both: _sure_rows(models, least, both)).reshape(2, 2, STEPS)
         for view in (0, 1):
-            p = _sigmoid(models[view].logit(pool[view]))
-            for label, sure, part in ((1.0, p, good), (0.0, 1 - p, 1 - good)):
-                most = int(len(p) * share * part) + 1
-                for row in np.argsort(-sure, kind="stable")[:most].tolist():
-                    if sure[row] >= confidence:
-                        taught[1 - view].setdefault(row, label)
-        models = [fitted(0), fitted(1)]
+            high, low = (
+                _cut(counts[view, i], int(size * share * part) + 1, least) for i, part in enumerate((good, 1 - good))
+            )
+            lessons[view].append(Lesson(models[view].weights, -low, high))
+        models = _fitted(models, sums)
     calibrations = [Logistic.fit(m.logit(x[aside])[:, None], y[aside]) for m, x in zip(models, labelled)]
     return CoTrained(tuple(models), tuple(calibrations))
 
 
+def _taught_sums(models: list[Logistic], lessons: tuple[list[Lesson], list[Lesson]], both: Views) -> np.ndarray:
+    """For each view the number of rows that the other one labels, and their ``newton_sums``."""
+    designs, found = [m.design(x) for m, x in zip(models, both)], []
+    for view in (0, 1):
+        labels = taught(designs[1 - view], lessons[1 - view])
+        has = ~np.isnan(labels)
+        found += [[has.sum()], newton_sums(designs[view][has], labels[has], models[view].weights).ravel()]
+    return np.concatenate(found)
+
+
+def _sure_rows(models: list[Logistic], least: float, both: Views) -> np.ndarray:
+    """How many rows each view takes for good, then for bad, by steps of its logit from ``least``."""
+    found = []
+    for model, x in zip(models, both):
+        logit = model.logit(x)
+        for sure in (logit, -logit):
+            steps = np.minimum((sure[sure >= least] - least) / STEP, STEPS - 1)
+            found.append(np.bincount(steps.astype(int), minlength=STEPS))
+    return np.concatenate(found).astype(float)
+
+
+def _cut(counts: np.ndarray, wanted: int, least: float) -> float:
+    """The highest logit from which on there are ``wanted`` rows, or ``least`` if there are fewer."""
+    enough = np.flatnonzero(np.cumsum(counts[::-1])[::-1] >= wanted)
+    return least + STEP * (int(enough[-1]) if len(enough) else 0)
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 5_000,
-    max_pool: int = 10_000,
     label_column: str = "quality",
     fields: tuple[str, ...] = ("source", "lang"),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> CoTrained | None:
-    """Co-train on at most ``max_labelled`` labelled and ``max_pool`` other documents.
+    """Co-train on at most ``max_labelled`` labelled documents and on all others.
 
-    Both samples are those with the smallest hashes of their ids, so they are the same on every
-    run. Only their features come to the driver. A label is 1 for good and 0 for bad; null ids
-    and labels are left out, and of contradicting labels the lower one counts.
+    The labelled ones are those with the smallest hashes of their ids, so they are the same on
+    every run, and their features come to the driver. Features of all other documents are stored
+    once; each step of the training reads them and returns only sums. A label is 1 for good and 0
+    for bad; null ids and labels are left out, and of contradicting labels the lower one counts.
     """
-    spark, key = docs.sparkSession, docs.schema[id_column].dataType.simpleString()
+    spark = docs.sparkSession
     order = F.xxhash64(F.lit(3), F.col("id"))
     known = labels.select(labels[id_column].alias("id"), labels[label_column].cast("double").alias("y")).dropna()
-    known = known.groupBy("id").agg(F.min("y").alias("y")).orderBy(order).limit(max_labelled).collect()
-    others = docs.select(docs[id_column].alias("id")).dropna().orderBy(order).limit(max_pool).collect()
-    wanted = {row["id"]: None for row in others} | {row["id"]: row["y"] for row in known}
-    sample = spark.createDataFrame(list(wanted.items()), f"id {key}, y double")
+    known = known.groupBy("id").agg(F.min("y").alias("y")).orderBy(order).limit(max_labelled)
+    sample = spark.createDataFrame(known.collect(), known.schema)
 
-    @F.pandas_udf("struct<text:array<double>,metadata:array<double>>")
-    def both(text: pd.Series, columns: pd.DataFrame) -> pd.DataFrame:
-        a, b = views(text, [columns[c] for c in columns])
-        return pd.DataFrame({"text": list(a), "metadata": list(b)})
+    @F.pandas_udf("binary")
+    def packed(text: pd.Series, columns: pd.DataFrame) -> pd.Series:
+        both = np.hstack(views(text, [columns[c] for c in columns])).astype(np.float32)
+        return pd.Series([row.tobytes() for row in both])
 
     # The sample has a fixed bound, so it is sent to the documents.
-    rows = (
-        docs.join(F.broadcast(sample), docs[id_column] == sample["id"])
-        .select("id", "y", both(docs[text_column], _fields(docs, fields)).alias("x"))
-        .dropDuplicates(["id"])
-        .orderBy("id")
-        .collect()
-    )
-    if not rows:
+    rows = docs.join(F.broadcast(sample), docs[id_column] == sample["id"], "left")
+    features = stored(rows.select("id", "y", packed(docs[text_column], _fields(docs, fields)).alias("x")), "quality-features")
+    found = features.where("y is not null").dropDuplicates(["id"]).orderBy("id").collect()
+    if not found:
         return None
-    x = np.array([r["x"]["text"] for r in rows]), np.array([r["x"]["metadata"] for r in rows])
-    y = np.array([np.nan if r["y"] is None else r["y"] for r in rows])
-    has = ~np.isnan(y)
-    return co_train((x[0][has], x[1][has]), (y[has] > 0.5).astype(float), (x[0][~has], x[1][~has]))
+    others = features.where("y is null").select("x")
+
+    def pool(part: Callable[[Views], np.ndarray]) -> np.ndarray:
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(part(_unpacked(batch.column(0).to_pylist())) for batch in batches if batch.num_rows)
+            if np.ndim(total):
+                yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
+
+        totals = [np.frombuffer(row["total"]) for row in others.mapInArrow(summed, "total binary").collect()]
+        return np.sum(totals, axis=0) if totals else np.zeros(0)
+
+    return co_train(_unpacked([r["x"] for r in found]), np.array([float(r["y"] > 0.5) for r in found]), pool)
+
+
+def _unpacked(rows: list[bytes]) -> Views:
+    both = np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1).astype(float)
+    return both[:, :TEXT_FEATURES], both[:, TEXT_FEATURES:]
 
 
 def _fields(docs: DataFrame, fields: tuple[str, ...]) -> Column:
