@@ -1,8 +1,8 @@
 """Ready-to-run corpus jobs over a folder of tables.
 
 Each job takes a ``SparkSession`` and the folder that holds ``documents`` (``doc_id``, ``text``,
-``lang``, ``source``, ``n_chars``) and ``labels`` (``doc_id``, ``quality``) as Parquet, and
-returns one row per document. Tokenizer files are found in the folder that the environment
+``lang``, ``source``, ``n_chars``), ``labels`` (``doc_id``, ``quality``) and ``benchmark``
+(``item_id``, ``text``) as Parquet. Most return one row per document. Tokenizer files are found in the folder that the environment
 variable TOKENIZER_DIR names.
 """
 
@@ -18,8 +18,11 @@ from emberstar.llm import (
     language_id,
     mixing,
     order_minhash,
+    packing,
+    phrases,
     quality_classifier,
     quality_rules,
+    ranked_search,
     repeated_passages,
     secret_scan,
     simhash,
@@ -40,6 +43,10 @@ def byte_level_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Order MinHash fingerprints, tried on each document's next neighbour and on a half-rewritten copy.
 
@@ -151,3 +158,20 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by SimHash over four-word shingles."""
     found = simhash.near_duplicates(documents(spark, folder), shingle_words=4, distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two and three words that keep together, the best of each language."""
+    found = phrases.mine_phrases(documents(spark, folder), longest=3, least=10, absorbed_percent=50, top=2000)
+    return found.withColumnRenamed("group", "lang")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows of 2048 tokens over all documents, as one row per piece of a document."""
+    packed = packing.pack_documents(documents(spark, folder), word_tokenizer(), end_id=1, size=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where its text leaked."""
+    return ranked_search.search(spark.read.parquet(f"{folder}/benchmark.parquet"), documents(spark, folder), top=10)

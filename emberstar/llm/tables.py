@@ -25,13 +25,14 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str, *more: Column
     )
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *partition_columns: str) -> DataFrame:
     """``df`` written once below the shared checkpoint folder and read back.
 
     Later steps read the files instead of repeating the work that made the rows, and a
-    lost executor takes nothing with it.
+    lost executor takes nothing with it. ``partition_columns`` come last in ``df`` and let
+    later steps read only some of the rows.
     """
     spark: SparkSession = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_columns).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
