@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -20,6 +21,9 @@ from emberstar.llm.tables import id_and_text
 from emberstar.llm.word_blocks import blocks, separators, split_words
 
 TABLE = separators(b" \t\n\r", lower=False)
+# Letters and digits never share a token with these marks. Apostrophes and characters beyond ASCII may.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+KINDS = bytes(1 if chr(b).isalnum() and b < 128 else 2 if b in MARKS else 0 for b in range(256))
 
 
 class Piece(NamedTuple):
@@ -131,29 +135,38 @@ def pack(pieces: Iterable[Piece], size: int, ways: int = 32, whole: float = 0.85
 
 
 class WordTokenizer:
-    """Token ids of texts under a tokenizer to which white space only separates words.
+    """Token ids of texts under a tokenizer that lowers letters and only splits at white space.
 
-    Each distinct word of a block is encoded once. At most about ``limit`` words stay known
-    between blocks; beyond that only those of the latest block do.
+    Each distinct word of a block is encoded once; texts with special tokens are encoded whole.
+    At most about ``limit`` words stay known between blocks; beyond that only those of the latest
+    block do.
     """
 
-    LONGEST_KNOWN = 64
+    LONGEST_KNOWN, AT_ONCE = 64, 1 << 14
 
     def __init__(self, source: str, limit: int = 400_000) -> None:
         self.tokenizer, self.limit = Tokenizer.from_str(source), limit
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        for low in range(0, len(texts), self.AT_ONCE):
+            for found in self.tokenizer.encode_batch_fast(texts[low : low + self.AT_ONCE], add_special_tokens=False):
+                yield array("I", found.ids).tobytes()
+
     def __call__(self, texts: pa.StringArray, end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text, ``end_id`` last."""
-        block = split_words(texts, TABLE)
-        words = block.words.to_pylist()
-        new = [word for word in words if word not in self.known]
+        whole = np.zeros(len(texts), bool)
+        for special in self.special:
+            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        block = split_words(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts, TABLE, KINDS)
+        words = [word.lower() if word.isascii() else word for word in block.words.to_pylist()]
+        new = list({word: None for word in words if word not in self.known})
         if len(self.known) + len(new) > self.limit:
             self.known = {word: self.known[word] for word in words if word in self.known}
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, encoded))
+        self.known.update(zip(new, self.encode(new)))
         packed = [self.known[word] for word in words]
         for word in new:
             if len(word) > self.LONGEST_KNOWN:
@@ -165,8 +178,21 @@ class WordTokenizer:
         shift = (np.cumsum(sizes) - sizes)[block.codes] - (ends - counts)
         ids = table[np.repeat(shift, counts) + np.arange(counts.sum())]
         cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(block.counts)])]
-        for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            yield np.append(ids[low:high], np.uint32(end_id))
+        for i, (low, high) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+            own = np.frombuffer(next(self.encode([texts[i].as_py()])), "<u4") if whole[i] else ids[low:high]
+            yield np.append(own, np.uint32(end_id))
+
+
+_tokenizers: dict[int, WordTokenizer] = {}
+
+
+def _tokenizer(source: str) -> WordTokenizer:
+    """The tokenizer of a JSON text, kept by each worker process with the words it has met."""
+    key = hash(source)
+    if key not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[key] = WordTokenizer(source)
+    return _tokenizers[key]
 
 
 def pack_documents(
@@ -193,7 +219,7 @@ def pack_documents(
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, arrow_type = WordTokenizer(source.value), None
+        tokenizer, arrow_type = _tokenizer(source.value), None
 
         def documents() -> Iterator[Piece]:
             nonlocal arrow_type

@@ -46,10 +46,11 @@ def blocks(texts: pa.StringArray) -> Iterator[pa.StringArray]:
         low = high
 
 
-def split_words(texts: pa.StringArray, table: bytes) -> WordBlock:
+def split_words(texts: pa.StringArray, table: bytes, kinds: bytes | None = None) -> WordBlock:
     """Cut texts without nulls into words at the bytes that ``table`` marks.
 
-    Marked bytes are ASCII, which never occurs inside another UTF-8 character.
+    Marked bytes are ASCII, which never occurs inside another UTF-8 character. With ``kinds``, a
+    table that gives bytes the kinds 1 and 2 (or 0), words are also cut where these two meet.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
@@ -59,6 +60,9 @@ def split_words(texts: pa.StringArray, table: bytes) -> WordBlock:
     # Edges of words: a change between word and separator, or the start of a text within a word.
     edge = np.ones(len(chars) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
+    if kinds is not None:
+        kind = np.frombuffer(raw.translate(kinds), np.uint8)
+        edge[1:-1] |= kind[1:] ^ kind[:-1] == 3
     edge[heads] = True
     edges = np.flatnonzero(edge)
     starts = edges[:-1][inside[edges[:-1]]] if len(chars) else edges[:0]
