@@ -163,16 +163,16 @@ def frequent_phrases(
     text_column: str = "text",
     group_column: str = "lang",
     shards: int = 3,
-    max_bits: int = 27,
+    bits: int = 24,
 ) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``least`` times or more, with true counts.
 
     The corpus is dealt into ``shards`` that are scanned in turn, again and again. Words are
     counted from the first scan on; a longer phrase joins in as soon as both phrases that it
     consists of but for its last or first word are frequent, and is counted for one full cycle.
-    These counts are estimates in a table that grows with the corpus up to 2**``max_bits`` cells
-    and are never too low. A last scan counts exactly what was estimated frequent; a fuller
-    table sends more phrases there and never changes the result.
+    These counts are estimates in a table of 2**``bits`` cells and are never too low. A last scan
+    counts exactly what was estimated frequent; on a large corpus a fuller table sends more
+    phrases there and never changes the result.
 
     Returns ``group``, ``words`` (length), ``phrase`` (joined by one space) and ``f``, and for each
     group a row of length 0 with the number of all its words. A null text is empty, a null
@@ -186,8 +186,6 @@ def frequent_phrases(
     )
     shard = F.pmod(F.xxhash64("text", "group", F.monotonically_increasing_id()), F.lit(shards)).cast("int")
     texts = stored(texts.withColumn("shard", shard), "phrase-shards", "shard")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max_bits, max(16, int(size // 32).bit_length()))
     counter, latest = Counter(bits, least), 0
     for scan in range(shards * longest):
         reached = spark.sparkContext.broadcast(counter.reached)
@@ -233,8 +231,11 @@ def collocations(phrases: DataFrame, absorbed_percent: int = 50, top: int = 2000
     scored = scored.withColumn("score", F.expr("over div under"))
     lowest = scored.groupBy("group", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r")).alias("best")).select("group", "phrase", "best.*")
 
-    order = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # First among a part of the phrases, so that one task never gets more than a few tops of a group.
+    ranked, part = lowest, F.pmod(F.xxhash64("phrase"), F.lit(64))
+    for keys in (["group", part], ["group"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = phrases.where("words = 0").select("group", F.col("f").alias("n"))
     return ranked.join(totals, "group").select("group", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
