@@ -163,7 +163,7 @@ def frequent_phrases(
     text_column: str = "text",
     group_column: str = "lang",
     shards: int = 3,
-    bits: int = 24,
+    bits: int = 26,
 ) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``least`` times or more, with true counts.
 
@@ -184,8 +184,8 @@ def frequent_phrases(
     texts = docs.select(
         F.coalesce(docs[group_column].cast("string"), F.lit("und")).alias("group"), F.coalesce(docs[text_column], F.lit("")).alias("text")
     )
-    shard = F.pmod(F.xxhash64("text", "group", F.monotonically_increasing_id()), F.lit(shards)).cast("int")
-    texts = stored(texts.withColumn("shard", shard), "phrase-shards", "shard")
+    # Whole partitions make up a shard, so that its tasks stay large and add up most repeats themselves.
+    texts = stored(texts.withColumn("shard", F.spark_partition_id() % shards), "phrase-shards", "shard")
     counter, latest = Counter(bits, least), 0
     for scan in range(shards * longest):
         reached = spark.sparkContext.broadcast(counter.reached)
