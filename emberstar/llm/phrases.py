@@ -163,16 +163,16 @@ def frequent_phrases(
     text_column: str = "text",
     group_column: str = "lang",
     shards: int = 3,
-    bits: int = 26,
+    max_bits: int = 25,
 ) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``least`` times or more, with true counts.
 
     The corpus is dealt into ``shards`` that are scanned in turn, again and again. Words are
     counted from the first scan on; a longer phrase joins in as soon as both phrases that it
     consists of but for its last or first word are frequent, and is counted for one full cycle.
-    These counts are estimates in a table of 2**``bits`` cells and are never too low. A last scan
-    counts exactly what was estimated frequent; on a large corpus a fuller table sends more
-    phrases there and never changes the result.
+    These counts are estimates in a table of up to 2**``max_bits`` cells and are never too low. A
+    last scan counts exactly what was estimated frequent; on a large corpus a fuller table sends
+    more phrases there and never changes the result.
 
     Returns ``group``, ``words`` (length), ``phrase`` (joined by one space) and ``f``, and for each
     group a row of length 0 with the number of all its words. A null text is empty, a null
@@ -186,12 +186,14 @@ def frequent_phrases(
     )
     # Whole partitions make up a shard, so that its tasks stay large and add up most repeats themselves.
     texts = stored(texts.withColumn("shard", F.spark_partition_id() % shards), "phrase-shards", "shard")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max_bits, max(16, int(size // 4).bit_length()))
     counter, latest = Counter(bits, least), 0
     for scan in range(shards * longest):
         reached = spark.sparkContext.broadcast(counter.reached)
         part = texts.where(F.col("shard") == scan % shards).select("group", "text")
         found = _scan(part, reached, scan, shards, longest, bits, least).collect()
-        reached.unpersist()
+        reached.destroy()
         if any([counter.add(row["low"], np.frombuffer(row["counts"], counter.counts.dtype), scan) for row in found]):
             latest = scan + 1
         if scan + 1 >= latest + shards:

@@ -45,7 +45,7 @@ def brute(rows: list[tuple], longest: int, least: int, absorbed: int, top: int)
 
 @pytest.mark.parametrize(("longest", "least", "top"), [(3, 5, 2000), (4, 3, 7), (2, 2, 50)])
 def test_matches_a_plain_count(spark, odd_docs, odd_rows, longest, least, top):
-    found = mine_phrases(odd_docs, longest, least, top=top, bits=20).collect()
+    found = mine_phrases(odd_docs, longest, least, top=top).collect()
     wanted = brute([(r[1], r[2]) for r in odd_rows], longest, least, 50, top)
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted) > 0
 
@@ -60,7 +60,7 @@ def test_phrases_that_grow_frequent_late(spark, bits):
     rows = [(" ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") + rng.choice("xyz") for _ in range(9)), "en") for _ in range(300)]
     rows += [("New York, new  york\tCity! NEW YORK city", "en")] * 6
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
-    assert {tuple(r) for r in mine_phrases(docs, least=6, bits=bits).collect()} == brute(rows, 3, 6, 50, 2000)
+    assert {tuple(r) for r in mine_phrases(docs, least=6, max_bits=bits).collect()} == brute(rows, 3, 6, 50, 2000)
 
 
 def test_no_documents(no_docs):
