@@ -9,7 +9,7 @@ their tables in a fresh folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ from emberstar.plans.stage import (
     upsert_staged,
     with_hash_keys,
 )
-from emberstar.plans.store import TableStore
+from emberstar.plans.tables import Warehouse
 from emberstar.plans.warehouse import DailyLoad, LoadSpec, StarFrames, load_warehouse as run_load, star_frames
 from emberstar.schema import (
     BATTALION_ATTRS,
@@ -77,17 +77,10 @@ def _priors(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: table(spark, folder, f"dim_{name}_prior") for name in ("battalion", "district")}
 
 
-def _loaded(spark: SparkSession, folder: str, name: str = "warehouse") -> TableStore:
-    """Run the daily load into a fresh store and return it."""
-    store = TableStore(spark, scratch_path(spark, name))
-    run_load(
-        spark,
-        _extract(spark, folder),
-        store,
-        utc_now_seconds(),
-        _priors(spark, folder),
-    )
-    return store
+def _warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse in a database of its own."""
+    path = scratch_path(spark, "warehouse")
+    return Warehouse(spark, path.rsplit("/", 1)[-1].replace("-", "_"), path)
 
 
 def _written_refined(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,11 +214,10 @@ def _after_step(spark: SparkSession, folder: str, name: str, step: str, result:
         tables=tuple(t for t in full.tables if t.name == name),
         dimensions=tuple(d for d in full.dimensions if d.name == name),
     )
-    store = TableStore(spark, scratch_path(spark, "warehouse"))
-    prior = _priors(spark, folder)
-    load = DailyLoad(spark, _extract(spark, folder), store, utc_now_seconds(), prior, spec, keep_refined=False)
+    warehouse, prior = _warehouse(spark), _priors(spark, folder)
+    load = DailyLoad(spark, _extract(spark, folder), warehouse, utc_now_seconds(), prior, spec, keep_refined=False)
     load.run(until=step)
-    return store.read(result, store.done_in_run(load.run_id)[result])
+    return warehouse.read(result, load.run_id)
 
 
 def stage_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,22 +248,26 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
     last = staged.agg(F.max("extract_day")).collect()[0][0]
     target = staged.where(F.col("extract_day") < F.lit(last)).drop("extract_day").distinct()
     batch = staged.where(F.col("extract_day") == F.lit(last)).drop("extract_day").distinct()
-    store = TableStore(spark, scratch_path(spark, "upsert"))
-    return store.publish("upsert", "staged_incidents", upsert_rows(target, batch, "id"))
+    warehouse, run = _warehouse(spark), f"day_{last:%Y%m%d}"
+    warehouse.write("staged_incidents", run, upsert_rows(target, batch, "id"))
+    warehouse.publish(run, ["staged_incidents"])
+    return warehouse.read("staged_incidents")
+
+
+def _file_days(extract: DataFrame) -> list[date]:
+    return [r[0] for r in extract.select("extract_day").distinct().orderBy("extract_day").collect()]
 
 
 def replay_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The staged table after one upsert per extract day, in day order."""
-    extract = _extract(spark, folder)
-    store = TableStore(spark, scratch_path(spark, "replay"))
-    days = [r[0] for r in extract.select("extract_day").distinct().orderBy("extract_day").collect()]
-    current = None
-    for day in days:
+    extract, warehouse = _extract(spark, folder), _warehouse(spark)
+    for day in _file_days(extract):
         batch = staged_incidents(refine(extract.where(F.col("extract_day") == F.lit(day)),
                                         "incident_date", utc_now_seconds()))
-        merged = upsert_staged(current, batch, "id", match_nulls=True)
-        current = store.publish(f"day-{day:%Y%m%d}", "staged_incidents", merged)
-    return current
+        merged = upsert_staged(warehouse.read("staged_incidents"), batch, "id", match_nulls=True)
+        warehouse.write("staged_incidents", f"day_{day:%Y%m%d}", merged)
+        warehouse.publish(f"day_{day:%Y%m%d}", ["staged_incidents"])
+    return warehouse.read("staged_incidents")
 
 
 def loss_by_property_use(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,10 +278,6 @@ def loss_by_property_use(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- dimensions, fact, reports -------------------------------------------------------
-def _load(spark: SparkSession, folder: str) -> TableStore:
-    return _loaded(spark, folder)
-
-
 def load_dim_battalion(spark: SparkSession, folder: str) -> DataFrame:
     """The battalion dimension after the load: prior members plus new keyed members."""
     return _after_step(spark, folder, "battalion", "dim_battalion", "dim_battalion")
@@ -298,34 +290,28 @@ def load_dim_district(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The incident fact rebuilt by the load (published once complete)."""
-    store = TableStore(spark, scratch_path(spark, "warehouse"))
-    prior = _priors(spark, folder)
-    return DailyLoad(spark, _extract(spark, folder), store, utc_now_seconds(), prior, keep_refined=False).run()
+    extract, prior = _extract(spark, folder), _priors(spark, folder)
+    return DailyLoad(spark, extract, _warehouse(spark), utc_now_seconds(), prior, keep_refined=False).run()
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole daily load; returns the committed fact."""
-    return _load(spark, folder).read("fact")
+    """The whole daily load; returns the published fact."""
+    return run_load(spark, _extract(spark, folder), _warehouse(spark), utc_now_seconds(), _priors(spark, folder))
 
 
 def restart_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after staging and started again; returns the finished fact."""
-    store = TableStore(spark, scratch_path(spark, "restart"))
-    args = (spark, _extract(spark, folder), store, utc_now_seconds(), _priors(spark, folder))
+    args = (spark, _extract(spark, folder), _warehouse(spark), utc_now_seconds(), _priors(spark, folder))
     run_load(*args, until="dim_battalion")
     return run_load(*args)
 
 
 def rerun_idempotent_load(spark: SparkSession, folder: str) -> DataFrame:
     """The district dimension after the same load ran twice."""
-    store = TableStore(spark, scratch_path(spark, "rerun"))
-    extract = _extract(spark, folder)
-    prior = _priors(spark, folder)
-    first = utc_now_seconds()
-    run_load(spark, extract, store, first, prior)
-    second = first + timedelta(days=1)
-    run_load(spark, extract, store, second, prior)
-    return store.read("dim_district")
+    warehouse, first = _warehouse(spark), utc_now_seconds()
+    for load_time in (first, first + timedelta(days=1)):
+        run_load(spark, _extract(spark, folder), warehouse, load_time, _priors(spark, folder))
+    return warehouse.read("dim_district")
 
 
 def _star(spark: SparkSession, folder: str) -> StarFrames:

@@ -1,6 +1,6 @@
 """The daily load, from raw extract to star schema, restartable step by step.
 
-Steps, in order (each publishes its tables through a ``TableStore``):
+Steps, in order (each writes its tables as versions of a ``Warehouse``):
 
 * ``refine``: the refined dataset, partitioned by incident year, month, day;
 * ``land``: the landing tables, this batch only (incidents, battalion, district);
@@ -12,10 +12,10 @@ Steps, in order (each publishes its tables through a ``TableStore``):
 The tables, dimensions and fact named here are those of ``LoadSpec``'s defaults;
 a spec of one's own loads extracts of another shape.
 
-A run is named after its load time. Restarting a run with the same load time
-skips the steps it already recorded and rewrites only the unfinished one; the
-final commit makes all new versions visible at once, so a failed run leaves
-the tables readers see unchanged.
+A run is named after its load time. Restarting a run with the same load time and
+input skips the steps that it finished; with other input it fails, so that no
+extract is taken for one already loaded. Readers get the new versions only after
+the last step, so a failed run leaves the tables they see unchanged.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ from emberstar.plans.stage import (
     staged_incidents,
     upsert_staged,
 )
-from emberstar.plans.store import TableStore
+from emberstar.plans.tables import Warehouse
 from emberstar.schema import (
     BATTALION_KEY,
     DIM_BATTALION_SCHEMA,
@@ -108,11 +108,17 @@ class LoadSpec:
 
 
 def run_name(load_time: datetime) -> str:
-    return "load-" + load_time.strftime("%Y%m%dT%H%M%S")
+    return load_time.strftime("load_%Y%m%d_%H%M%S")
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows in any order, by their number and the sum of their hashes."""
+    digest = lambda df: tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+    return digest(a) == digest(b.select(*a.columns))
 
 
 class DailyLoad:
-    """One daily load into ``store``; ``run(until=...)`` may stop after any step.
+    """One daily load into a warehouse; ``run(until=...)`` may stop after any step.
 
     ``prior`` holds dimensions from before the first load, by name. With
     ``keep_refined=False`` the refined dataset is not written. Later steps
@@ -125,7 +131,7 @@ class DailyLoad:
         self,
         spark: SparkSession,
         raw: DataFrame,
-        store: TableStore,
+        warehouse: Warehouse,
         load_time: datetime | None = None,
         prior: Mapping[str, DataFrame] | None = None,
         spec: LoadSpec = LoadSpec(),
@@ -134,7 +140,7 @@ class DailyLoad:
         self.spark = spark
         self.keep_refined = keep_refined
         self.raw = raw
-        self.store = store
+        self.warehouse = warehouse
         self.load_time = whole_seconds(load_time)
         self.run_id = run_name(self.load_time)
         self.prior = dict(prior or {})
@@ -142,65 +148,61 @@ class DailyLoad:
         if spec.date_col not in raw.columns:
             raise ValueError(f"date column {spec.date_col!r} is not among the extract's columns")
         self.dimensions = {f"dim_{d.name}": d for d in spec.dimensions}
-        # Versions readers saw before this run; fixed at the start so a resumed
-        # run keeps upserting into the same previous state.
-        kept = [f"staged_{t.name}" for t in spec.tables] + [*self.dimensions, "dim_date"]
-        self.before = {t: store.current_location(t) for t in kept}
 
-    def _table(self, name: str) -> DataFrame:
-        return self.store.read(name, self.store.done_in_run(self.run_id)[name])
-
-    def _before(self, name: str) -> DataFrame | None:
-        loc = self.before.get(name)
-        return self.store.read(name, loc) if loc else None
+    def _table(self, name: str) -> DataFrame | None:
+        """A table of this run."""
+        return self.warehouse.read(name, self.run_id)
 
     def run(self, until: str | None = None) -> DataFrame | None:
-        """Run the remaining steps; return the fact once committed, else None."""
+        """Run the remaining steps; return the fact once published, else None."""
         if until is not None and until not in self.spec.steps:
             raise ValueError(f"unknown step {until!r}; steps are {self.spec.steps}")
         if until in (None, "fact") and not self.spec.makes_fact:
             raise ValueError("a load of these tables needs a fact_query")
-        if self.store.is_committed(self.run_id):
-            return self.store.read("fact")
-        if not self.store.done_in_run(self.run_id) and self.raw.isEmpty():
+        if self.raw.isEmpty():
             # Nothing landed: keep every published table as it is.
-            return self.store.read("fact")
+            return self.warehouse.read("fact")
+        self._check_input()
+        if self.warehouse.is_published(self.run_id):
+            return self.warehouse.read("fact")
         for step in self.spec.steps:
-            if not self._step_done(step):
-                if step in self.dimensions:
-                    self._do_dimension(self.dimensions[step])
-                else:
-                    getattr(self, f"_do_{step}")()
+            if step in self.dimensions:
+                self._do_dimension(self.dimensions[step])
+            else:
+                getattr(self, f"_do_{step}")()
             if step == until:
                 return None
-        self.store.commit(self.run_id)
-        return self.store.read("fact")
-
-    def _step_done(self, step: str) -> bool:
-        if step == "calendar" and self.before["dim_date"] is not None:
-            return True
-        if step == "refine" and not self.keep_refined:
-            return True
-        done = self.store.done_in_run(self.run_id)
-        tables = {
-            "refine": ["refined"],
-            "land": [f"landing_{t.name}" for t in self.spec.tables],
-            "stage": [f"staged_{t.name}" for t in self.spec.tables],
-            "calendar": ["dim_date"],
-        }.get(step, [step])
-        return all(t in done for t in tables)
+        self.warehouse.publish(self.run_id, [t for t in self.tables if self.warehouse.has(t, self.run_id)])
+        return self.warehouse.read("fact")
+
+    @property
+    def tables(self) -> list[str]:
+        """All tables that a run may write."""
+        split = [f"{layer}_{t.name}" for layer in ("landing", "staged") for t in self.spec.tables]
+        return ["refined", *split, *self.dimensions, "dim_date", "fact"]
+
+    def _check_input(self) -> None:
+        """Fail where an earlier run of the same name landed other rows."""
+        for name, rows in self._split().items():
+            landed = self._table(f"landing_{name}")
+            if landed is not None and not same_rows(landed, rows):
+                raise ValueError(f"{self.run_id} has loaded another extract; give this one its own load time")
 
     def _write(self, table: str, df: DataFrame, partition_cols: tuple[str, ...] = ()) -> None:
-        self.store.write_step(self.run_id, table, df, partition_cols)
+        self.warehouse.write(table, self.run_id, df, partition_cols)
 
     def _refined(self) -> DataFrame:
         return refine(self.raw, self.spec.date_col, self.load_time)
 
+    def _split(self) -> dict[str, DataFrame]:
+        return split_tables(self._refined(), self.spec.tables)
+
     def _do_refine(self) -> None:
-        self._write("refined", self._refined(), tuple(PARTITION_COLS))
+        if self.keep_refined:
+            self._write("refined", self._refined(), tuple(PARTITION_COLS))
 
     def _do_land(self) -> None:
-        for name, rows in split_tables(self._refined(), self.spec.tables).items():
+        for name, rows in self._split().items():
             self._write(f"landing_{name}", rows)
 
     def _do_stage(self) -> None:
@@ -208,13 +210,16 @@ class DailyLoad:
             batch = self._table(f"landing_{t.name}")
             # A hash key is never NULL, so only other keys need the NULL-safe match.
             nulls = self.spec.match_nulls and t.key not in {h.name for h in t.hash_keys}
-            self._write(f"staged_{t.name}", upsert_staged(self._before(f"staged_{t.name}"), batch, t.key, nulls))
+            before = self.warehouse.read(f"staged_{t.name}")
+            self._write(f"staged_{t.name}", upsert_staged(before, batch, t.key, nulls))
 
     def _do_dimension(self, dimension: DimensionSpec) -> None:
         name, sk = f"dim_{dimension.name}", dimension.sk
+        if self.warehouse.has(name, self.run_id):
+            return
         key = next(t.key for t in self.spec.tables if t.name == dimension.name)
         members = self._table(f"staged_{dimension.name}")
-        prior = self._before(name)
+        prior = self.warehouse.read(name)
         if prior is None:
             prior = self.prior.get(dimension.name)
         if prior is None:
@@ -222,12 +227,13 @@ class DailyLoad:
         self._write(name, load_dimension(prior, members, key, sk))
 
     def _do_calendar(self) -> None:
-        cal = build_calendar(self.spark, self.spec.calendar_start, self.spec.calendar_end)
-        self._write("dim_date", cal)
+        if not self.warehouse.has("dim_date"):
+            self._write("dim_date", build_calendar(self.spark, self.spec.calendar_start, self.spec.calendar_end))
 
     def _do_fact(self) -> None:
-        done = self.store.done_in_run(self.run_id)
-        calendar = self.store.read("dim_date", done.get("dim_date") or self.before["dim_date"])
+        calendar = self._table("dim_date")
+        if calendar is None:
+            calendar = self.warehouse.read("dim_date")
         if self.spec.fact_query:
             names = [f"staged_{t.name}" for t in self.spec.tables] + list(self.dimensions)
             views = {name: self._table(name) for name in names} | {"dim_date": calendar}
@@ -249,14 +255,14 @@ class DailyLoad:
 def load_warehouse(
     spark: SparkSession,
     raw: DataFrame,
-    store: TableStore,
+    warehouse: Warehouse,
     load_time: datetime | None = None,
     prior: Mapping[str, DataFrame] | None = None,
     spec: LoadSpec = LoadSpec(),
     until: str | None = None,
 ) -> DataFrame | None:
-    """Run (or resume) the daily load; return the committed fact, or None when stopped early."""
-    return DailyLoad(spark, raw, store, load_time, prior, spec).run(until=until)
+    """Run (or resume) the daily load; return the published fact, or None when stopped early."""
+    return DailyLoad(spark, raw, warehouse, load_time, prior, spec).run(until=until)
 
 
 @dataclass(frozen=True)
@@ -281,7 +287,7 @@ def star_frames(
     """The star schema a load would publish, as plans, without writing anything.
 
     For reports and checks over one extract: the batch is refined, staged and
-    keyed exactly as ``DailyLoad`` does into an empty store, so the fact
+    keyed exactly as ``DailyLoad`` does into an empty warehouse, so the fact
     equals the one a load publishes. Only the dimension checks (one tuple per
     new key, the prior maximum key) run eagerly; everything else stays lazy.
     """

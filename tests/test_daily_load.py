@@ -14,7 +14,7 @@ from emberstar.operators.columns import normalize_columns
 from emberstar.plans import reports
 from emberstar.plans.refine import read_refined, refine_extract
 from emberstar.plans.stage import HashSpec, TableSpec
-from emberstar.plans.store import TableStore
+from emberstar.plans.tables import Warehouse
 from emberstar.plans.warehouse import DailyLoad, DimensionSpec, LoadSpec, load_warehouse, star_frames
 from emberstar.sources.files import scan_csv
 
@@ -43,6 +43,7 @@ SCHEMA = StructType(
 )
 
 LOAD_TIME = dt.datetime(2021, 10, 28, 6, 0, 0)
+LOAD_TABLES = ["refined", "fact", "dim_date", *(f"{k}_{t}" for k in ("landing", "staged", "dim") for t in ("incidents", "battalion", "district"))]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,8 @@ def raw(spark):
 
 
 def _store(spark):
-    return TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    return Warehouse(spark, "test_" + os.path.basename(path).lower().replace("-", "_"), path)
 
 
 def test_refined_keeps_every_row_and_partitions_by_day(spark, raw):
@@ -128,10 +130,11 @@ def test_restart_after_a_half_written_table(spark, raw):
     store = _store(spark)
     load = DailyLoad(spark, norm, store, LOAD_TIME)
     load.run(until="calendar")
-    # A crash inside the fact write leaves files that no log entry points to.
-    store.read("staged_incidents", store.done_in_run(load.run_id)["staged_incidents"]).limit(2).write.parquet(
-        store.location("fact", load.run_id)
-    )
+    # A crash inside the fact write leaves files, but no table that points to them.
+    staged = store.read("staged_incidents", load.run_id)
+    with pytest.raises(Exception, match="made up"):
+        store.write("fact", load.run_id, staged.withColumn("id", F.expr("if(id = 4, raise_error('made up'), id)")))
+    assert not store.has("fact", load.run_id)
     fact = load_warehouse(spark, norm, store, LOAD_TIME)
     assert fact.count() == 7
 
@@ -149,7 +152,17 @@ def test_empty_extract_changes_nothing(spark, raw):
     first = load_warehouse(spark, norm, store, LOAD_TIME)
     again = load_warehouse(spark, norm.limit(0), store, LOAD_TIME + dt.timedelta(days=1))
     assert again.count() == first.count() == 7
-    assert store.committed_runs() == [DailyLoad(spark, norm, store, LOAD_TIME).run_id]
+    assert not store.is_published(DailyLoad(spark, norm, store, LOAD_TIME + dt.timedelta(days=1)).run_id)
+
+
+def test_a_used_load_time_does_not_hide_another_extract(spark, raw):
+    store, norm = _store(spark), normalize_columns(raw)
+    first = load_warehouse(spark, norm, store, LOAD_TIME).count()
+    other = norm.withColumn("id", F.col("id") + 100)
+    with pytest.raises(ValueError, match="another extract"):
+        load_warehouse(spark, other, store, LOAD_TIME)
+    assert load_warehouse(spark, norm.repartition(3), store, LOAD_TIME).count() == first
+    assert load_warehouse(spark, other, store, LOAD_TIME + dt.timedelta(seconds=1)).count() == 2 * first - 1
 
 
 def test_bad_spec_fails_early(spark, raw):
@@ -209,7 +222,7 @@ def test_a_load_of_one_table_writes_no_other(spark, raw):
     spec = LoadSpec(tables=only, dimensions=())
     load = DailyLoad(spark, normalize_columns(raw), store, LOAD_TIME, spec=spec, keep_refined=False)
     load.run(until="stage")
-    assert set(store.done_in_run(load.run_id)) == {"landing_battalion", "staged_battalion"}
+    assert {t for t in LOAD_TABLES if store.has(t, load.run_id)} == {"landing_battalion", "staged_battalion"}
     with pytest.raises(ValueError, match="fact_query"):
         load.run()
     with pytest.raises(ValueError, match="not among the tables"):
