@@ -13,7 +13,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from emberstar.functions.dates import incident_timestamp
 from emberstar.operators.calendar import build_calendar, calendar_attributes as calendar_attrs
@@ -29,7 +29,7 @@ from emberstar.operators.merge import delete_matching as anti_delete, latest_per
 from emberstar.operators.merge import upsert as upsert_rows
 from emberstar.operators.star import join_dimension as join_dim, lookup_date_key as date_key
 from emberstar.operators.star import lookup_keys as key_lookup
-from emberstar.plans import analytics, matching, model, quality, reports
+from emberstar.plans import analytics, corrections, matching, model, quality, reports
 from emberstar.plans.refine import (
     incremental_refine as refine_increment,
     read_refined,
@@ -48,6 +48,7 @@ from emberstar.plans.tables import Warehouse
 from emberstar.plans.warehouse import DailyLoad, LoadSpec, StarFrames, load_warehouse as run_load, star_frames
 from emberstar.schema import (
     BATTALION_ATTRS,
+    BATTALION_KEY,
     DIMENSION_ATTRS,
     DISTRICT_ATTRS,
     DISTRICT_KEY,
@@ -270,6 +271,25 @@ def replay_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read("staged_incidents")
 
 
+def staged_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every extract row as staged, repeats included, with its file and day."""
+    schema = StructType([*STAGED_SCHEMA.fields, StructField("source_file", StringType()), StructField("extract_day", DateType())])
+    return conform(with_hash_keys(_refined_rows(spark, folder)), schema, date_cols=("incident_date",))
+
+
+def withdraw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged table after the files of 15 October 2021 proved wrong and were taken back out."""
+    warehouse, extract = _warehouse(spark), _extract(spark, folder)
+    corrections.load_deliveries(warehouse, "first_load", staged_deliveries(spark, folder))
+    wrong = extract.where(F.col("extract_day") == F.lit(date(2021, 10, 15)))
+    return corrections.withdraw_files(warehouse, "withdrawal", wrong)
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract file: rows that are current in the staged table, repeated, or replaced since."""
+    return quality.load_audit(staged_deliveries(spark, folder))
+
+
 def loss_by_property_use(spark: SparkSession, folder: str) -> DataFrame:
     """Losses per property use and incident year over each incident's current version."""
     staged = _staged_with_day(spark, folder)
@@ -325,9 +345,22 @@ def _star(spark: SparkSession, folder: str) -> StarFrames:
     )
 
 
-def sql_transform(spark: SparkSession, folder: str) -> DataFrame:
-    """The configurable fact query over staged incidents, dimensions and calendar."""
-    star = _star(spark, folder)
+def repair_rerun_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """The surrogate keys removed from a warehouse whose members earlier reruns had doubled.
+
+    The fact to repair is the plain join of staged rows and dimensions, in which an incident
+    occurs once for each key of its members.
+    """
+    star, warehouse = _star(spark, folder), _warehouse(spark)
+    warehouse.write("dim_battalion", "damaged", star.dim_battalion)
+    warehouse.write("dim_district", "damaged", star.dim_district)
+    warehouse.write("fact", "damaged", _joined_fact(spark, star).drop("id_battalion", "id_district").distinct())
+    warehouse.publish("damaged", ["dim_battalion", "dim_district", "fact"])
+    keys = {"battalion": (BATTALION_KEY, "sk_battalion"), "district": (DISTRICT_KEY, "sk_district")}
+    return corrections.repair_doubled_members(warehouse, "repair", keys)
+
+
+def _joined_fact(spark: SparkSession, star: StarFrames) -> DataFrame:
     views = {
         "staged_incidents": star.staged_incidents,
         "dim_battalion": star.dim_battalion,
@@ -337,6 +370,11 @@ def sql_transform(spark: SparkSession, folder: str) -> DataFrame:
     return run_sql(spark, views, FACT_KEYS_SQL)
 
 
+def sql_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """The configurable fact query over staged incidents, dimensions and calendar."""
+    return _joined_fact(spark, _star(spark, folder))
+
+
 def lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Battalion and district surrogate keys of the prior dimensions on every extract row."""
     keyed = with_hash_keys(_extract(spark, folder)).select("source_file", "id", "id_battalion", "id_district")
@@ -463,6 +501,16 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.late_arrivals(_extract(spark, folder))
 
 
+def fact_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incident day, the latest file day that still delivered a version of its incidents."""
+    return analytics.fact_freshness(_extract(spark, folder))
+
+
+def battalion_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most incidents each battalion had open at once, and when."""
+    return analytics.battalion_peak_load(_extract(spark, folder))
+
+
 def correction_history(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents delivered in several versions and the columns that changed."""
     return analytics.correction_history(normalize(_extract(spark, folder)))
@@ -510,6 +558,11 @@ def union_rows(spark: SparkSession, folder: str) -> DataFrame:
     return union(ext, fd)
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and reason, what validation and feed ingestion set aside."""
+    return quality.quarantine_summary(_extract(spark, folder), table(spark, folder, "feed_pages"))
+
+
 def response_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares coefficients of response seconds on hour of alarm and battalion."""
     return model.response_time_model(_extract(spark, folder))

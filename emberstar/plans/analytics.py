@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from emberstar.functions.dates import incident_timestamp
 from emberstar.functions.text import fold_text, trim_space
 from emberstar.operators.calendar import DEFAULT_END, DEFAULT_START, date_series
+from emberstar.operators.merge import latest_per_key
 from emberstar.schema import DIMENSION_ATTRS, FILE_COLS
 
 
@@ -272,3 +273,61 @@ def attribute_variants(extract: DataFrame, attrs: Sequence[str] = tuple(DIMENSIO
         .where(F.col("_n") >= 2)
         .select("column", "folded", "variants", F.col("rows").cast("bigint").alias("rows"))
     )
+
+
+def fact_freshness(extract: DataFrame) -> DataFrame:
+    """How late corrections of each day's incidents still arrive.
+
+    A version is a distinct payload (all but the file columns), new on the first file day that
+    brought it. An incident counts for every day that one of its rows has as incident date, so a
+    correction that moves it counts for the old day too; rows without an id are incidents of
+    their own. Per incident day: ``latest_file_day`` with unchanged re-sends, ``latest_version_day``
+    without them, and ``lag_days`` from the incident day to the latter.
+    """
+    payload = [c for c in extract.columns if c not in FILE_COLS]
+    versions = extract.groupBy(*payload).agg(F.min("extract_day").alias("first"), F.max("extract_day").alias("last"))
+    versions = versions.select("id", F.to_date(incident_timestamp("incident_date")).alias("incident_day"), "first", "last")
+    known = versions.where(F.col("id").isNotNull())
+    incidents = known.groupBy("id").agg(F.max("first").alias("first"), F.max("last").alias("last"))
+    dated = known.select("id", "incident_day").distinct().join(incidents, "id")
+    per_day = dated.unionByName(versions.where(F.col("id").isNull())).where(F.col("incident_day").isNotNull())
+    return per_day.groupBy("incident_day").agg(
+        F.max("last").alias("latest_file_day"), F.max("first").alias("latest_version_day")
+    ).withColumn("lag_days", F.datediff("latest_version_day", "incident_day"))
+
+
+def battalion_peak_load(extract: DataFrame) -> DataFrame:
+    """The most incidents that each battalion had open at one time, and when that first was so.
+
+    The rows of an id's latest file day keep it open from alarm (included) to close (excluded),
+    where both are known and in order. An id counts once at any instant, and at each battalion
+    that its rows name; battalions are compared without case and outer white space.
+
+    A sweep over the instants at which the number changes: changes are added up per hour first,
+    the hours' running totals give each hour its starting number, and only the changes within
+    an hour are run through together. So a busy battalion is spread over many tasks.
+    """
+    current = latest_per_key(extract.where(F.col("id").isNotNull()), "id", "extract_day", match_nulls=False)
+    spans = current.where(F.col("close_dttm") > F.col("alarm_dttm")).select(
+        F.upper(trim_space("battalion")).alias("battalion"), "id", F.col("alarm_dttm").alias("start"), F.col("close_dttm").alias("end")
+    ).distinct()
+    # Overlapping spans of one id become one: a span opens where all earlier ones have closed.
+    by_start = Window.partitionBy("battalion", "id").orderBy("start", "end")
+    closed = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("opens", F.coalesce(F.col("start") > closed, F.lit(True)).cast("int"))
+    spans = spans.withColumn("part", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = spans.groupBy("battalion", "id", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+    change = lambda at, by: merged.select("battalion", F.col(at).alias("at"), F.lit(by).alias("change"))
+    changes = change("start", 1).unionByName(change("end", -1)).groupBy("battalion", "at").agg(F.sum("change").alias("change"))
+    changes = changes.withColumn("hour", F.date_trunc("hour", "at"))
+    by_hour = Window.partitionBy("battalion").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = changes.groupBy("battalion", "hour").agg(F.sum("change").alias("change"))
+    hours = hours.select(
+        F.col("battalion").alias("_battalion"), F.col("hour").alias("_hour"), F.coalesce(F.sum("change").over(by_hour), F.lit(0)).alias("before")
+    )
+    changes = changes.join(hours, F.col("battalion").eqNullSafe(F.col("_battalion")) & (F.col("hour") == F.col("_hour")))
+    within = Window.partitionBy("battalion", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = changes.select("battalion", "at", (F.col("before") + F.sum("change").over(within)).alias("open"))
+    peaks = counted.groupBy("battalion", "open").agg(F.min("at").alias("at")).groupBy("battalion")
+    return peaks.agg(F.max("open").alias("peak_incidents"), F.max_by("at", "open").alias("peak_start"))

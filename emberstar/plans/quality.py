@@ -12,7 +12,9 @@ from emberstar.functions.dates import date_parts, incident_timestamp
 from emberstar.functions.hashing import hash_expr
 from emberstar.operators.calendar import DEFAULT_END, DEFAULT_START
 from emberstar.operators.columns import column_ref, normalize_columns
-from emberstar.schema import BATTALION_ATTRS, BATTALION_KEY, DISTRICT_ATTRS, DISTRICT_KEY, PARTITION_COLS
+from emberstar.plans.refine import date_problems
+from emberstar.schema import BATTALION_ATTRS, BATTALION_KEY, DISTRICT_ATTRS, DISTRICT_KEY, FILE_COLS, PARTITION_COLS
+from emberstar.sources.feed import page_problems
 
 
 def reconcile_layers(
@@ -205,3 +207,58 @@ def member_churn(extract: DataFrame, dim_battalion: DataFrame, dim_district: Dat
         counts = counts.select(F.lit(dim).alias("dimension"), "status", "members")
         out = counts if out is None else out.unionByName(counts)
     return out
+
+
+def load_audit(deliveries: DataFrame) -> DataFrame:
+    """What became of every delivered row, per file: current, repeated or replaced.
+
+    ``deliveries`` has the staged rows as delivered, repeats included, with ``source_file`` and
+    ``extract_day``. A row is replaced if a later day delivered its id again; rows without an id
+    are one group. Of the others, equal rows stand for one staged row: it counts as current in
+    the file whose name comes first, and as repeated everywhere else. So the three counts of a
+    file add up to its rows, and all current rows to the staged table.
+    """
+    latest = deliveries.groupBy("id").agg(F.max("extract_day").alias("last_day")).withColumnRenamed("id", "_id")
+    rows = deliveries.join(latest, F.col("id").eqNullSafe(F.col("_id"))).drop("_id")
+    rows = rows.withColumn("_kept", F.col("extract_day") == F.col("last_day")).drop("last_day")
+    per_file = rows.groupBy(*FILE_COLS).agg(
+        F.count(F.lit(1)).alias("delivered_rows"), F.count_if("_kept").alias("_kept_rows")
+    )
+    staged = [c for c in deliveries.columns if c not in (*FILE_COLS, "date_load")]
+    first = rows.where("_kept").groupBy(*staged).agg(F.min(F.struct(*FILE_COLS)).alias("file"))
+    current = first.groupBy("file.source_file", "file.extract_day").agg(F.count(F.lit(1)).alias("_current"))
+    n_current = F.coalesce("_current", F.lit(0))
+    return per_file.join(current, FILE_COLS, "left").select(
+        *FILE_COLS,
+        "delivered_rows",
+        n_current.alias("current_rows"),
+        (F.col("_kept_rows") - n_current).alias("repeated_rows"),
+        (F.col("delivered_rows") - F.col("_kept_rows")).alias("replaced_rows"),
+    )
+
+
+def quarantine_summary(extract: DataFrame, pages: DataFrame) -> DataFrame:
+    """What validation and feed ingestion set aside, per file and reason, with the offending values.
+
+    Extract rows count under ``missing_id``, ``null_date`` (NULL or blank) and ``bad_date``; feed pages, each
+    a file of its own, under ``http_status`` and ``not_array``, and their elements under ``not_object``.
+    ``offending_values`` has each distinct value once, as delivered. Values are counted before
+    they are gathered, so a file gathers no more than it prints.
+    """
+    flags = date_problems(extract)
+    date_text = F.col("incident_date").cast("string")
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("id").isNull(), F.struct(F.lit("missing_id").alias("reason"), F.lit(None).cast("string").alias("value"))),
+            F.when(flags["null_date"], F.struct(F.lit("null_date").alias("reason"), date_text.alias("value"))),
+            F.when(flags["bad_date"], F.struct(F.lit("bad_date").alias("reason"), date_text.alias("value"))),
+        )
+    )
+    rows = extract.select(F.lit("extract").alias("source"), F.col("source_file").alias("file"), F.explode(reasons).alias("r"))
+    found = rows.select("source", "file", "r.*").unionByName(
+        page_problems(pages).select(F.lit("feed").alias("source"), F.col("page_id").cast("string").alias("file"), "reason", "value")
+    )
+    counted = found.groupBy("source", "file", "reason", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Spark orders strings by their UTF-8 bytes, which is the order of code points.
+    values = F.array_sort(F.array_compact(F.collect_list("value")))
+    return counted.groupBy("source", "file", "reason").agg(F.sum("n").alias("rows"), values.alias("offending_values"))

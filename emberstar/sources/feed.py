@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 # Keys the feed sends per record. Every scalar arrives as JSON text; reading
 # them all as strings first means a number sent without quotes is kept too.
 RECORD_SCHEMA = (
@@ -54,6 +56,41 @@ def split_feed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, quarantine
 
 
+_BETWEEN = re.compile(r"[\s,]*")
+
+
+def _non_objects(body: str) -> list[str]:
+    """The elements of a JSON array that are no objects, exactly as written in ``body``."""
+    decoder, found = json.JSONDecoder(strict=False), []
+    at = _BETWEEN.match(body, body.index("[") + 1).end()
+    while at < len(body) and body[at] != "]":
+        value, end = decoder.raw_decode(body, at)
+        if not isinstance(value, dict):
+            found.append(body[at:end])
+        at = _BETWEEN.match(body, end).end()
+    return found
+
+
+def page_problems(pages: DataFrame) -> DataFrame:
+    """Everything that ``split_feed_pages`` sets aside: ``page_id``, ``reason`` and the offending ``value``.
+
+    A page fails with ``http_status`` or as ``not_array`` (its value is the body); each element of a
+    usable page that is no object is a row with ``not_object``. Only pages with such elements are
+    read in Python, since Spark's JSON functions do not give back an element as it was written.
+    """
+    bad_status = ~F.col("http_status").eqNullSafe(F.lit(200))
+    no_array = F.json_array_length("body").isNull()
+    failed = pages.where(bad_status | no_array).select(
+        "page_id",
+        F.when(bad_status, "http_status").otherwise("not_array").alias("reason"),
+        F.when(bad_status, F.col("http_status").cast("string")).otherwise(F.col("body")).alias("value"),
+    )
+    odd = F.exists(F.from_json("body", "array<string>"), lambda e: ~F.coalesce(_is_object(e), F.lit(False)))
+    elements = F.explode(F.udf(_non_objects, "array<string>")("body"))
+    partly = pages.where(~bad_status & ~no_array & odd)
+    return failed.unionByName(partly.select("page_id", F.lit("not_object").alias("reason"), elements.alias("value")))
+
+
 def feed_records(usable_pages: DataFrame) -> DataFrame:
     """One typed row per record of usable pages, numbered from 0 in body order.
 

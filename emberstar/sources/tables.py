@@ -46,11 +46,11 @@ def _quote_part(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(map(_quote_part, name.split(".")))
 
 
-def _text(value: str) -> str:
+def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -67,21 +67,21 @@ def register_dataset(
 
     The table is external: dropping it leaves the files. Without a ``schema`` its columns come
     from the files and folder names. Reader ``options`` are kept with the table; CSV files are
-    read with a header and doubled quotes unless they say otherwise. Partitions are then
+    read with a header, doubled quotes and quoted line breaks unless they say otherwise. Partitions are then
     discovered, since a partitioned table with none registered reads as empty. Call
     ``discover_partitions`` again after later writes.
     """
-    given = ({"header": "true", "escape": '"'} if fmt == "csv" else {}) | dict(options or {})
+    given = ({"header": "true", "escape": '"', "multiLine": "true"} if fmt == "csv" else {}) | dict(options or {})
     if schema is None:
         schema = spark.read.options(**given).format(fmt).load(path).schema
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
     columns = ", ".join(f"{_quote_part(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    ddl = f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt}"
+    ddl = f"CREATE TABLE {quoted(name)} ({columns}) USING {fmt}"
     if given:
-        ddl += " OPTIONS (" + ", ".join(f"{_text(k)} = {_text(v)}" for k, v in given.items()) + ")"
+        ddl += " OPTIONS (" + ", ".join(f"{literal(k)} = {literal(v)}" for k, v in given.items()) + ")"
     if partition_cols:
         ddl += f" PARTITIONED BY ({', '.join(map(_quote_part, partition_cols))})"
-    spark.sql(f"{ddl} LOCATION {_text(path)}")
+    spark.sql(f"{ddl} LOCATION {literal(path)}")
     if partition_cols:
         discover_partitions(spark, name)
     return spark.table(name)

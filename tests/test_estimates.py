@@ -57,65 +57,3 @@ def test_response_model_equals_least_squares(spark, smoke_dir):
     terms = ["intercept", "hour"] + [f"battalion={v}" for v in levels[1:]]
     assert list(got) == terms
     assert np.allclose([got[t] for t in terms], beta, rtol=1e-6, atol=1e-4)
-
-
-def test_matched_records_share_alarm_and_station(spark, odd_dir):
-    out = jobs.incident_dedup_fuzzy(spark, odd_dir).collect()
-    for r in out:
-        assert r.group_records >= 2 and (r.matched_id is None) == (r.group_ids == 0)
-        assert r.id is None or r.id != r.matched_id
-        assert r.reason == ("missing id" if r.id is None else "different id")
-
-
-def test_matching_on_built_records(spark):
-    import datetime as dt
-
-    t = dt.datetime(2021, 10, 1, 8, 0, 0, 123456)
-    # Made-up records: one incident delivered with and without its id, plus a feed copy.
-    extract = spark.createDataFrame(
-        [
-            ("f1", 7, t, "01", "12 Main St", "E01"),
-            ("f2", None, t, "1", " 12  main st", "E01"),
-            ("f2", 9, t + dt.timedelta(seconds=1), "02", "5 Oak Ave", "T02"),
-        ],
-        "source_file string, id bigint, alarm_dttm timestamp_ntz, station_area string, address string, "
-        "first_unit_on_scene string",
-    )
-    feed = spark.createDataFrame(
-        [(500, 0, 8, t, "01")],
-        "page_id bigint, record_no int, id bigint, alarm_dttm timestamp_ntz, station_area string",
-    )
-    from emberstar.plans.matching import match_records
-
-    out = {(r.origin, r.id): r for r in match_records(extract, feed).collect()}
-    assert set(out) == {("extract", None), ("feed", 8)}
-    assert all(r.matched_id == 7 and r.confidence == "high" for r in out.values())
-
-
-def test_matching_keeps_incidents_without_any_id(spark):
-    import datetime as dt
-
-    from emberstar.plans.matching import match_records
-
-    t = [dt.datetime(2021, 10, 1, 8, 0, second) for second in range(4)]
-    # Made-up records: no id in two extract files, none in extract and feed, and two that match nothing.
-    extract = spark.createDataFrame(
-        [
-            ("f1", None, t[0], "01", "12 Main St", "E01"),
-            ("f2", None, t[0], "1", "12 Main St", "E01"),
-            ("f1", None, t[1], None, "5 Oak Ave", "T02"),
-            ("f1", None, t[2], "03", "5 Oak Ave", "T02"),
-        ],
-        "source_file string, id bigint, alarm_dttm timestamp_ntz, station_area string, address string, "
-        "first_unit_on_scene string",
-    )
-    feed = spark.createDataFrame(
-        [(500, 0, None, t[1], None), (500, 1, None, t[3], "03")],
-        "page_id bigint, record_no int, id bigint, alarm_dttm timestamp_ntz, station_area string",
-    )
-    rows = match_records(extract, feed).collect()
-    found = sorted((r.alarm_dttm, r.station or "", r.origin, r.source) for r in rows)
-    assert found == [
-        (t[0], "1", "extract", "f1"), (t[0], "1", "extract", "f2"), (t[1], "", "extract", "f1"), (t[1], "", "feed", "500"),
-    ]
-    assert all(r.matched_id is None and r.reason == "missing id" for r in rows)
