@@ -9,7 +9,7 @@ their tables in a fresh folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +39,16 @@ from emberstar.plans.refine import (
 )
 from emberstar.plans.sql import FACT_KEYS_SQL, sql_transform as run_sql
 from emberstar.plans.stage import (
+    HashSpec,
+    TableSpec,
     district_members,
     staged_incidents,
     upsert_staged,
     with_hash_keys,
 )
 from emberstar.plans.tables import Warehouse
-from emberstar.plans.warehouse import DailyLoad, LoadSpec, StarFrames, load_warehouse as run_load, star_frames
+from emberstar.plans.warehouse import DailyLoad, DimensionSpec, LoadSpec, StarFrames, load_warehouse as run_load
+from emberstar.plans.warehouse import star_frames
 from emberstar.schema import (
     BATTALION_ATTRS,
     BATTALION_KEY,
@@ -78,7 +81,7 @@ def _priors(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: table(spark, folder, f"dim_{name}_prior") for name in ("battalion", "district")}
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
+def new_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse in a database of its own."""
     path = scratch_path(spark, "warehouse")
     return Warehouse(spark, path.rsplit("/", 1)[-1].replace("-", "_"), path)
@@ -215,7 +218,7 @@ def _after_step(spark: SparkSession, folder: str, name: str, step: str, result:
         tables=tuple(t for t in full.tables if t.name == name),
         dimensions=tuple(d for d in full.dimensions if d.name == name),
     )
-    warehouse, prior = _warehouse(spark), _priors(spark, folder)
+    warehouse, prior = new_warehouse(spark), _priors(spark, folder)
     load = DailyLoad(spark, _extract(spark, folder), warehouse, utc_now_seconds(), prior, spec, keep_refined=False)
     load.run(until=step)
     return warehouse.read(result, load.run_id)
@@ -249,7 +252,7 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
     last = staged.agg(F.max("extract_day")).collect()[0][0]
     target = staged.where(F.col("extract_day") < F.lit(last)).drop("extract_day").distinct()
     batch = staged.where(F.col("extract_day") == F.lit(last)).drop("extract_day").distinct()
-    warehouse, run = _warehouse(spark), f"day_{last:%Y%m%d}"
+    warehouse, run = new_warehouse(spark), f"day_{last:%Y%m%d}"
     warehouse.write("staged_incidents", run, upsert_rows(target, batch, "id"))
     warehouse.publish(run, ["staged_incidents"])
     return warehouse.read("staged_incidents")
@@ -261,7 +264,7 @@ def _file_days(extract: DataFrame) -> list[date]:
 
 def replay_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The staged table after one upsert per extract day, in day order."""
-    extract, warehouse = _extract(spark, folder), _warehouse(spark)
+    extract, warehouse = _extract(spark, folder), new_warehouse(spark)
     for day in _file_days(extract):
         batch = staged_incidents(refine(extract.where(F.col("extract_day") == F.lit(day)),
                                         "incident_date", utc_now_seconds()))
@@ -279,7 +282,7 @@ def staged_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def withdraw_files(spark: SparkSession, folder: str) -> DataFrame:
     """The staged table after the files of 15 October 2021 proved wrong and were taken back out."""
-    warehouse, extract = _warehouse(spark), _extract(spark, folder)
+    warehouse, extract = new_warehouse(spark), _extract(spark, folder)
     corrections.load_deliveries(warehouse, "first_load", staged_deliveries(spark, folder))
     wrong = extract.where(F.col("extract_day") == F.lit(date(2021, 10, 15)))
     return corrections.withdraw_files(warehouse, "withdrawal", wrong)
@@ -311,24 +314,66 @@ def load_dim_district(spark: SparkSession, folder: str) -> DataFrame:
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The incident fact rebuilt by the load (published once complete)."""
     extract, prior = _extract(spark, folder), _priors(spark, folder)
-    return DailyLoad(spark, extract, _warehouse(spark), utc_now_seconds(), prior, keep_refined=False).run()
+    return DailyLoad(spark, extract, new_warehouse(spark), utc_now_seconds(), prior, keep_refined=False).run()
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily load; returns the published fact."""
-    return run_load(spark, _extract(spark, folder), _warehouse(spark), utc_now_seconds(), _priors(spark, folder))
+    return run_load(spark, _extract(spark, folder), new_warehouse(spark), utc_now_seconds(), _priors(spark, folder))
+
+
+def replay_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after one load per file day, each into the warehouse that the last one left."""
+    extract, warehouse, prior = _extract(spark, folder), new_warehouse(spark), _priors(spark, folder)
+    for day in _file_days(extract):
+        landed = extract.where(F.col("extract_day") == F.lit(day))
+        DailyLoad(spark, landed, warehouse, datetime.combine(day, time()), prior, keep_refined=False).run()
+    return warehouse.read("fact")
+
+
+# The feed's records as a star schema of their own: stations, places and situations.
+FEED_MEMBERS = {
+    "station": ("battalion", "station_area"),
+    "place": ("neighborhood_district", "city", "zipcode"),
+    "situation": ("primary_situation",),
+}
+FEED_HASHES = tuple(HashSpec(f"id_{name}", columns) for name, columns in FEED_MEMBERS.items())
+FEED_LOAD = LoadSpec(
+    date_col="incident_date",
+    tables=(
+        TableSpec("records", "id", exclude=tuple(c for h in FEED_HASHES for c in h.cols), hash_keys=FEED_HASHES),
+        *(TableSpec(name, h.name, include=(h.name, *h.cols), hash_keys=(h,)) for name, h in zip(FEED_MEMBERS, FEED_HASHES)),
+    ),
+    dimensions=tuple(DimensionSpec(name, f"sk_{name}") for name in FEED_MEMBERS),
+    fact_query="""
+        SELECT DISTINCT r.id, r.incident_number, r.incident_date, r.alarm_dttm, r.suppression_units,
+               r.estimated_property_loss, r.lon, r.lat, r.data_as_of, r.date_load, r.year, r.month, r.day,
+               s.sk_station, p.sk_place, t.sk_situation, d.sk_date
+        FROM staged_records r
+        LEFT JOIN dim_station s ON r.id_station = s.id_station
+        LEFT JOIN dim_place p ON r.id_place = p.id_place
+        LEFT JOIN dim_situation t ON r.id_situation = t.id_situation
+        LEFT JOIN dim_date d ON r.incident_date = d.date
+    """,
+)
+
+
+def load_from_spec(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's records loaded into a star schema by ``FEED_LOAD`` alone; returns its fact."""
+    records = _feed(spark, folder).drop("page_id", "record_no", "fetched_at")
+    return run_load(spark, records, new_warehouse(spark), utc_now_seconds(), spec=FEED_LOAD)
 
 
 def restart_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after staging and started again; returns the finished fact."""
-    args = (spark, _extract(spark, folder), _warehouse(spark), utc_now_seconds(), _priors(spark, folder))
+    args = (spark, _extract(spark, folder), new_warehouse(spark), utc_now_seconds(), _priors(spark, folder))
     run_load(*args, until="dim_battalion")
     return run_load(*args)
 
 
 def rerun_idempotent_load(spark: SparkSession, folder: str) -> DataFrame:
     """The district dimension after the same load ran twice."""
-    warehouse, first = _warehouse(spark), utc_now_seconds()
+    warehouse, first = new_warehouse(spark), utc_now_seconds()
     for load_time in (first, first + timedelta(days=1)):
         run_load(spark, _extract(spark, folder), warehouse, load_time, _priors(spark, folder))
     return warehouse.read("dim_district")
@@ -351,7 +396,7 @@ def repair_rerun_damage(spark: SparkSession, folder: str) -> DataFrame:
     The fact to repair is the plain join of staged rows and dimensions, in which an incident
     occurs once for each key of its members.
     """
-    star, warehouse = _star(spark, folder), _warehouse(spark)
+    star, warehouse = _star(spark, folder), new_warehouse(spark)
     warehouse.write("dim_battalion", "damaged", star.dim_battalion)
     warehouse.write("dim_district", "damaged", star.dim_district)
     warehouse.write("fact", "damaged", _joined_fact(spark, star).drop("id_battalion", "id_district").distinct())

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberstar.operators.merge import delete_matching, latest_per_key
+from emberstar.operators.merge import delete_matching
+from emberstar.plans.stage import current_staging
 from emberstar.plans.tables import Warehouse
-from emberstar.schema import FILE_COLS, STAGED_SCHEMA
+from emberstar.schema import FILE_COLS
 
 
 def same_values(a: DataFrame, b: DataFrame, columns: list[str]):
@@ -17,23 +18,13 @@ def same_values(a: DataFrame, b: DataFrame, columns: list[str]):
     return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in columns])
 
 
-def current_staging(deliveries: DataFrame) -> DataFrame:
-    """The staged table that day-by-day upserts of ``deliveries`` end in.
+def load_deliveries(warehouse: Warehouse, run: str, deliveries: DataFrame) -> DataFrame:
+    """Stage ``deliveries`` so that their files can be withdrawn; returns the staged table.
 
-    ``deliveries`` are staged rows with the file and day that brought them. Each id keeps the
-    distinct rows of its latest day, rows without an id being one group.
+    ``deliveries`` are staged rows with the ``source_file`` and ``extract_day`` that brought them.
     """
-    latest = latest_per_key(deliveries, "id", "extract_day", match_nulls=True)
-    columns = STAGED_SCHEMA.fieldNames()
-    # Two files of a day may bring the same row at different load times.
-    rows = latest.groupBy(*[c for c in columns if c != "date_load"]).agg(F.max("date_load").alias("date_load"))
-    return rows.select(*columns)
-
-
-def load_deliveries(warehouse: Warehouse, run: str, deliveries: DataFrame) -> DataFrame:
-    """Stage ``deliveries`` so that their files can be withdrawn; returns the staged table."""
     kept = warehouse.write("deliveries", run, deliveries.distinct())
-    warehouse.write("staged_incidents", run, current_staging(kept))
+    warehouse.write("staged_incidents", run, current_staging(kept).drop("extract_day"))
     warehouse.publish(run, ["deliveries", "staged_incidents"])
     return warehouse.read("staged_incidents")
 
@@ -54,7 +45,7 @@ def withdraw_files(warehouse: Warehouse, run: str, files: DataFrame) -> DataFram
     remaining = warehouse.write("deliveries", run, deliveries.join(files, withdrawn, "left_anti"))
     restored = remaining.join(affected, remaining["id"].eqNullSafe(affected["id"]), "left_semi")
     unaffected = delete_matching(staged, affected, "id", match_nulls=True)
-    warehouse.write("staged_incidents", run, unaffected.unionByName(current_staging(restored)))
+    warehouse.write("staged_incidents", run, unaffected.unionByName(current_staging(restored).drop("extract_day")))
     warehouse.publish(run, ["deliveries", "staged_incidents"])
     return warehouse.read("staged_incidents")
 

@@ -82,8 +82,8 @@ def validate_extract(extract: DataFrame, quarantine_path: str | None = None) ->
     ``duplicate_rows`` is rows minus distinct rows of the file (all columns,
     NULLs equal); it comes from one aggregation over whole rows, partial per
     partition, then a sum per file. With ``quarantine_path``, rows with a NULL
-    id or an unusable date are written there with their reason (the refined
-    dataset still receives every row).
+    id or a missing or unusable date are written there with their reason (the
+    refined dataset still receives every row).
     """
     flags = date_problems(extract)
     flagged = extract.withColumns(
@@ -97,9 +97,10 @@ def validate_extract(extract: DataFrame, quarantine_path: str | None = None) ->
         reason = F.concat_ws(
             "; ",
             F.when(F.col("_missing_id"), F.lit("missing id")),
+            F.when(F.col("_null_date"), F.lit("missing incident date")),
             F.when(F.col("_bad_date"), F.lit("unusable incident date")),
         )
-        bad = flagged.where(F.col("_missing_id") | F.col("_bad_date"))
+        bad = flagged.where(F.col("_missing_id") | F.col("_null_date") | F.col("_bad_date"))
         bad = bad.withColumn("reason", reason).drop("_missing_id", "_bad_date", "_null_date")
         bad.write.mode("overwrite").parquet(quarantine_path)
     per_file = flagged.groupBy("source_file").agg(
@@ -139,8 +140,8 @@ def incremental_refine(
     already there stay; partitions without new rows are not touched. A repeated run for
     a processed day finds no newer rows and adds nothing. The state holds a row
     from before the data write and one from after it: where the second is
-    missing, the run before was cut off, and days whose rows its write did
-    commit are left out. Returns the day now recorded.
+    missing, the run before was cut off, and only the rows that its write did not
+    bring into place are added. Returns the day now recorded.
     """
     last = last_processed_day(spark, state_path)
     newer = F.lit(True) if last is None else F.col(day_col) > F.lit(last)
@@ -148,15 +149,21 @@ def incremental_refine(
     newest = batch.agg(F.max(day_col)).collect()[0][0]
     if newest is None:
         return last
+    rows = refine(batch, date_col, load_time)
     started = last_processed_day(spark, state_path, done=False)
     if started is not None and (last is None or started > last):
-        batch = batch.where(~F.col(day_col).isin(_written_days(spark, refined_path, normalized_name(day_col), last)))
+        written = _written_rows(spark, refined_path)
+        if written is not None:
+            newer_written = written if last is None else written.where(F.col(normalized_name(day_col)) > F.lit(last))
+            payload = [c for c in rows.columns if c != "date_load"]
+            missing = rows.select(*payload).exceptAll(newer_written.select(*payload))
+            rows = missing.withColumn("date_load", load_time_column(load_time)).select(*rows.columns)
 
     def record(done: bool) -> None:
         spark.createDataFrame([(newest, done)], _STATE).write.mode("append").parquet(state_path)
 
     record(done=False)
-    write_partitioned(refine(batch, date_col, load_time), refined_path, PARTITION_COLS, mode="append")
+    write_partitioned(rows, refined_path, PARTITION_COLS, mode="append")
     record(done=True)
     return newest
 
@@ -164,17 +171,14 @@ def incremental_refine(
 _STATE = "last_day date, done boolean"
 
 
-def _written_days(spark: SparkSession, refined_path: str, day_col: str, last: date | None) -> list[date]:
-    """File days after ``last`` that the refined dataset holds; none before its first write."""
+def _written_rows(spark: SparkSession, refined_path: str) -> DataFrame | None:
+    """The refined dataset; None before its first write has put any file into place."""
     try:
-        refined = read_refined(spark, refined_path)
+        return read_refined(spark, refined_path)
     except AnalysisException as exc:
-        # Nothing was written, or only the unfinished files of a write that was cut off.
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return []
+            return None
         raise
-    rows = refined if last is None else refined.where(F.col(day_col) > F.lit(last))
-    return [r[0] for r in rows.select(day_col).distinct().collect() if r[0] is not None]
 
 
 def last_processed_day(spark: SparkSession, state_path: str, done: bool = True) -> date | None:

@@ -6,11 +6,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from emberstar.functions.hashing import hash_expr
 from emberstar.operators.columns import choose_columns, conform_schema
-from emberstar.operators.merge import upsert
+from emberstar.operators.merge import latest_per_key, upsert
 from emberstar.schema import (
     BATTALION_ATTRS,
     BATTALION_KEY,
@@ -156,3 +157,16 @@ def upsert_staged(
     if staged is None:
         return batch
     return upsert(staged, batch, key, match_nulls=match_nulls)
+
+
+def current_staging(deliveries: DataFrame) -> DataFrame:
+    """The staged table that day-by-day upserts of ``deliveries`` end in.
+
+    ``deliveries`` are staged rows with the day of their file. Each id keeps the distinct rows of
+    its latest day, rows without an id being one group. A row that several files of its day
+    deliver is kept once, with its latest load time. ``extract_day`` stays.
+    """
+    latest = latest_per_key(deliveries, "id", "extract_day", match_nulls=True)
+    columns = [*STAGED_SCHEMA.fieldNames(), "extract_day"]
+    rows = latest.groupBy(*[c for c in columns if c != "date_load"]).agg(F.max("date_load").alias("date_load"))
+    return rows.select(*columns)

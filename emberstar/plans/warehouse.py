@@ -20,9 +20,11 @@ the last step, so a failed run leaves the tables they see unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +113,13 @@ def run_name(load_time: datetime) -> str:
     return load_time.strftime("load_%Y%m%d_%H%M%S")
 
 
+def at_once(step: Callable[[Any], None], tables: Iterable[Any]) -> None:
+    """Run ``step`` for all tables side by side, so that small ones do not wait for each other."""
+    tables = list(tables)
+    with ThreadPoolExecutor(max(1, len(tables))) as pool:
+        list(pool.map(step, tables))
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """Whether two tables hold the same rows in any order, by their number and the sum of their hashes."""
     digest = lambda df: tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
@@ -167,7 +176,9 @@ class DailyLoad:
             return self.warehouse.read("fact")
         for step in self.spec.steps:
             if step in self.dimensions:
-                self._do_dimension(self.dimensions[step])
+                # All dimensions at once, unless the run is to stop between them.
+                names = [step] if until in self.dimensions else list(self.dimensions)
+                at_once(self._do_dimension, [self.dimensions[name] for name in names])
             else:
                 getattr(self, f"_do_{step}")()
             if step == until:
@@ -202,17 +213,18 @@ class DailyLoad:
             self._write("refined", self._refined(), tuple(PARTITION_COLS))
 
     def _do_land(self) -> None:
-        for name, rows in self._split().items():
-            self._write(f"landing_{name}", rows)
+        at_once(lambda table: self._write(f"landing_{table[0]}", table[1]), self._split().items())
 
     def _do_stage(self) -> None:
-        for t in self.spec.tables:
+        def stage(t: TableSpec) -> None:
             batch = self._table(f"landing_{t.name}")
             # A hash key is never NULL, so only other keys need the NULL-safe match.
             nulls = self.spec.match_nulls and t.key not in {h.name for h in t.hash_keys}
             before = self.warehouse.read(f"staged_{t.name}")
             self._write(f"staged_{t.name}", upsert_staged(before, batch, t.key, nulls))
 
+        at_once(stage, self.spec.tables)
+
     def _do_dimension(self, dimension: DimensionSpec) -> None:
         name, sk = f"dim_{dimension.name}", dimension.sk
         if self.warehouse.has(name, self.run_id):

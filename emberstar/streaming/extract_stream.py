@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from emberstar.functions.text import fold_text
 from emberstar.operators.merge import latest_per_key
 from emberstar.plans.refine import refine
-from emberstar.plans.stage import staged_incidents
-from emberstar.schema import EXTRACT_SCHEMA, PARTITION_COLS, STAGED_SCHEMA
+from emberstar.plans.stage import current_staging, staged_incidents
+from emberstar.plans.tables import Warehouse
+from emberstar.schema import EXTRACT_SCHEMA, PARTITION_COLS
 
 
 def read_extract_stream(
@@ -180,39 +181,30 @@ def on_time_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 
 def stream_upsert_staging(
-    spark: SparkSession,
     landing: str,
-    out_path: str,
+    warehouse: Warehouse,
     checkpoint: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
     timeout_s: int | None = None,
 ):
-    """Stage extract files while they land, without rewriting what is staged already.
+    """Keep the table ``staged_incidents`` of ``warehouse`` current while extract files land.
 
-    Each micro-batch writes its staged rows, with the day of their file, under its batch id; a
-    batch replayed after a failure overwrites its own folder. ``current_staging`` resolves the
-    upserts when the table is read, so the rows do not depend on how files are cut into
-    batches or on the order in which they arrive.
+    Each micro-batch merges its staged rows into the table and publishes the result as a whole,
+    so a reader always finds the state after some batch. Each row keeps the day of its file, and
+    the latest day of an id wins, so the rows do not depend on how files are cut into batches or
+    on the order in which they arrive. A batch that is run again after a failure finds its own
+    version and changes nothing.
     """
-    stream = read_extract_stream(spark, landing, files_per_batch=files_per_batch)
+    stream = read_extract_stream(warehouse.spark, landing, files_per_batch=files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tables, run = Warehouse(batch.sparkSession, warehouse.database, warehouse.location), f"batch_{batch_id}"
         refined = refine(batch, "incident_date", load_time_col=micro_batch_time())
-        staged_incidents(refined, with_day=True).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        rows, before = staged_incidents(refined, with_day=True), tables.read("staged_incidents")
+        if not tables.is_published(run):
+            tables.write("staged_incidents", run, current_staging(rows if before is None else before.unionByName(rows)))
+            tables.publish(run, ["staged_incidents"])
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _run(writer, available_now, timeout_s)
-
-
-def current_staging(spark: SparkSession, out_path: str) -> DataFrame:
-    """The staged incidents as of now: the distinct rows of each id's latest file day.
-
-    Rows without an id form one group. A row that several files of its day deliver is kept once,
-    with its latest load time.
-    """
-    staged = spark.read.parquet(out_path)
-    latest = latest_per_key(staged, "id", "extract_day", match_nulls=True)
-    columns = STAGED_SCHEMA.fieldNames()
-    rows = latest.groupBy(*[c for c in columns if c != "date_load"]).agg(F.max("date_load").alias("date_load"))
-    return rows.select(*columns)

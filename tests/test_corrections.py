@@ -14,6 +14,7 @@ from emberstar import jobs
 from emberstar.operators.columns import conform_schema
 from emberstar.plans import corrections
 from emberstar.plans.quality import load_audit
+from emberstar.plans.stage import current_staging
 from emberstar.plans.tables import Warehouse
 from emberstar.schema import STAGED_SCHEMA
 
@@ -75,7 +76,7 @@ def test_withdrawal_equals_a_replay_without_the_files(spark, odd_dir, warehouse)
     corrections.load_deliveries(warehouse, "load", rows)
     wrong = F.col("extract_day").isin(dt.date(2021, 10, 15), dt.date(2021, 10, 28))
     found = corrections.withdraw_files(warehouse, "w", rows.where(wrong)).drop("date_load")
-    wanted = corrections.current_staging(rows.where(~wrong)).drop("date_load")
+    wanted = current_staging(rows.where(~wrong)).drop("date_load", "extract_day")
     assert found.count() == wanted.count() > 0 and found.exceptAll(wanted).isEmpty()
 
 
@@ -86,7 +87,7 @@ def test_audit_adds_up(spark, odd_dir):
     audit = jobs.load_audit(spark, odd_dir)
     totals = audit.agg(*[F.sum(c) for c in audit.columns[2:]]).first()
     assert totals[0] == sum(totals[1:]) == jobs.table(spark, odd_dir, "incident_extract").count()
-    assert totals[1] == corrections.current_staging(jobs.staged_deliveries(spark, odd_dir)).count()
+    assert totals[1] == current_staging(jobs.staged_deliveries(spark, odd_dir)).count()
 
 
 def test_doubled_members_become_one(spark, warehouse):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +13,17 @@ from pyspark.sql import functions as F
 from emberstar.operators.merge import latest_per_key
 from emberstar.plans.refine import refine
 from emberstar.plans.stage import staged_incidents
+from emberstar.plans.tables import Warehouse
 from emberstar.schema import EXTRACT_SCHEMA
 from emberstar.streaming import extract_stream as es
 
 DAY1, DAY2, DAY3 = dt.date(2021, 10, 1), dt.date(2021, 10, 2), dt.date(2021, 10, 3)
 
 
+def _warehouse(spark, path):
+    return Warehouse(spark, f"test_{uuid.uuid4().hex}", path)
+
+
 def _row(day, id_, date_text, alarm, district, battalion="B01"):
     values = {f.name: None for f in EXTRACT_SCHEMA.fields}
     values.update(
@@ -87,13 +93,13 @@ def test_streams_survive_a_restart(spark, landed):
     refined_out = os.path.join(folder, "refined")
     counts_out = os.path.join(folder, "counts")
     late_out = os.path.join(folder, "late")
-    staged_out = os.path.join(folder, "staged")
+    staged_out = _warehouse(spark, os.path.join(folder, "staged"))
 
     def run_all():
         es.stream_refine(spark, landing, refined_out, refined_out + "-cp", files_per_batch=1)
         es.stream_counts_by_district(spark, landing, counts_out, counts_out + "-cp", files_per_batch=2)
         es.stream_late_rows(spark, landing, late_out + "/counts", late_out + "/rows", late_out + "-cp")
-        es.stream_upsert_staging(spark, landing, staged_out, os.path.join(folder, "staged-cp"), files_per_batch=2)
+        es.stream_upsert_staging(landing, staged_out, os.path.join(folder, "staged-cp"), files_per_batch=2)
 
     run_all()
     land_day3()
@@ -115,7 +121,7 @@ def test_streams_survive_a_restart(spark, landed):
     assert on_time == {dt.date(2021, 9, 30): 3, dt.date(2021, 10, 2): 2, dt.date(2021, 10, 3): 1}
     assert spark.read.parquet(late_out + "/rows").count() == 2
 
-    staged = es.current_staging(spark, staged_out)
+    staged = staged_out.read("staged_incidents").drop("extract_day")
     expected = staged_incidents(
         refine(latest_per_key(raw, "id", "extract_day", match_nulls=True), "incident_date")
     )
@@ -146,9 +152,13 @@ def test_staging_is_the_same_however_files_are_cut_into_batches(spark, tmp_path)
         os.utime(landing / f"{i}.parquet", (1_600_000_000 + i, 1_600_000_000 + i))
     found = []
     for n in (1, 2, None):
-        out = str(tmp_path / f"staged-{n}")
-        es.stream_upsert_staging(spark, str(landing), out, out + "-cp", files_per_batch=n)
-        found.append(_bag(es.current_staging(spark, out)))
+        warehouse = _warehouse(spark, str(tmp_path / f"staged-{n}"))
+        es.stream_upsert_staging(str(landing), warehouse, warehouse.location + "-cp", files_per_batch=n)
+        staged = warehouse.read("staged_incidents").drop("extract_day")
+        found.append(_bag(staged))
+        # Every micro-batch left a complete table behind.
+        for batch, rows in enumerate([2, 4, 5] if n == 1 else []):
+            assert warehouse.read("staged_incidents", f"batch_{batch}").count() == rows
     assert found[0] == found[1] == found[2]
-    ids = [r.id for r in es.current_staging(spark, out).collect()]
+    ids = [r.id for r in staged.collect()]
     assert sorted(ids, key=str) == [1, 1, 4, None, None]
