@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberstar.llm.tables import stored
-from emberstar.llm.word_blocks import WordBlock, blocks, separators, split_words
+from emberstar.llm.word_blocks import Words, blocks, cut_words, separators, with_dictionary
 
 # Phrases do not cross these marks, and words end at spaces and tabs.
 TABLE = separators(b" \t", b".,;:!?\n\x0b\x0c\r")
 SLICE_BITS = 20
+# Texts that a scan hashes at a time, small enough to stay in the processor's cache.
+SCAN_BYTES = 1 << 20
 NEVER = 255
 
 
@@ -26,11 +28,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _phrase_hashes(block: WordBlock, groups: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _phrase_hashes(block: Words, groups: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 1: a hash of the phrase at every place, and whether one piece holds it."""
-    digest = xxhash.xxh3_64_intdigest
-    words = np.array([digest(word) for word in block.words.to_pylist()], np.uint64)
-    words = _mix(words[block.codes] + np.repeat(groups, block.counts))
+    words = _mix(_mix(block.hashes()) + np.repeat(groups, block.counts))
     hashes, whole = words, np.ones(len(words), bool)
     yield hashes, whole
     for k in range(1, min(longest, len(words))):
@@ -85,10 +85,10 @@ def _scan(shard: DataFrame, reached: Broadcast, scan: int, shards: int, longest:
         counts = np.zeros(1 << bits, kind)
         for batch in batches:
             done = 0
-            for texts in blocks(batch.column(1)):
+            for texts in blocks(batch.column(1), SCAN_BYTES):
                 _, groups = _group_hashes(batch.column(0).slice(done, len(texts)))
                 done, before = done + len(texts), None
-                for hashes, whole in _phrase_hashes(split_words(texts, TABLE), groups, longest):
+                for hashes, whole in _phrase_hashes(cut_words(texts, TABLE), groups, longest):
                     cells = _cells(hashes, bits)
                     # A phrase is active for one full cycle from when both its shorter parts were frequent.
                     since = np.zeros(len(cells), np.int64) if before is None else np.maximum(before[:-1], before[1:])
@@ -127,7 +127,8 @@ def _exact_counts(texts: DataFrame, reached: Broadcast, longest: int, bits: int)
             for texts in blocks(batch.column(1)):
                 groups, hashes_of_groups = _group_hashes(batch.column(0).slice(done, len(texts)))
                 done += len(texts)
-                block = split_words(texts, TABLE)
+                words = cut_words(texts, TABLE)
+                block = with_dictionary(words)
                 codes, group_of = block.codes, groups.indices.to_numpy().astype(np.int64)
                 totals = np.bincount(group_of, block.counts, len(groups.dictionary)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -136,7 +137,7 @@ def _exact_counts(texts: DataFrame, reached: Broadcast, longest: int, bits: int)
                 # ``number`` tells the phrases of one length apart, in this block and for all groups.
                 group_of = np.repeat(group_of, block.counts)
                 number, before = group_of, None
-                for k, (hashes, whole) in enumerate(_phrase_hashes(block, hashes_of_groups, longest)):
+                for k, (hashes, whole) in enumerate(_phrase_hashes(words, hashes_of_groups, longest)):
                     frequent = whole & (reached.value[_cells(hashes, bits)] != NEVER)
                     if before is not None:
                         frequent &= before[:-1] & before[1:]
