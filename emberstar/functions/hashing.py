@@ -23,3 +23,12 @@ def hash_expr(cols: Sequence[str], sep: str = "|", null_safe: bool = False) -> C
     if null_safe:
         return F.md5(F.to_json(F.array(*values)))
     return F.md5(F.concat_ws(sep, *values))
+
+
+def row_hash(cols: Sequence[str]) -> Column:
+    """A 64-bit hash of a whole row, as a number whose sums over many rows don't overflow.
+
+    Spark's hash passes over NULLs, so which values are NULL is hashed too.
+    """
+    values = [F.col("`" + c.replace("`", "``") + "`") for c in cols]
+    return F.xxhash64(*values, *[v.isNull() for v in values]).cast("decimal(38,0)")

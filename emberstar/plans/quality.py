@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberstar.functions.dates import date_parts, incident_timestamp
-from emberstar.functions.hashing import hash_expr
+from emberstar.functions.hashing import hash_expr, row_hash
 from emberstar.operators.calendar import DEFAULT_END, DEFAULT_START
 from emberstar.operators.columns import column_ref, normalize_columns
 from emberstar.plans.refine import date_problems
@@ -23,10 +25,10 @@ def reconcile_layers(
     """Rows missing from or extra in the refined layer, per day partition.
 
     Raw rows get their partition by the date rule; refined rows keep the one
-    they were read from. Both sides are tagged, unioned and counted per
-    distinct row (all raw columns, renamed, plus the partition; ``date_load``
-    ignored); the positive differences are summed per partition. One
-    aggregation over whole rows and one per partition, no join.
+    they were read from. Rows are compared on all raw columns, renamed, without
+    ``date_load``. First each day's rows are counted and their hashes added up, raw
+    ones against refined ones, which needs a few numbers per day from each task. Whole
+    rows are only compared, and shuffled, for days on which these differ.
     """
     renamed = normalize_columns(raw)
     cols = renamed.columns
@@ -34,17 +36,31 @@ def reconcile_layers(
     source = renamed.select(*cols, *[c.alias(n) for n, c in date_parts(ts).items()]).withColumn(
         "_side", F.lit(1)
     )
-    target = refined.select(*cols, *PARTITION_COLS).withColumn("_side", F.lit(0))
-    per_row = (
-        source.unionByName(target)
-        .groupBy(*cols, *PARTITION_COLS)
-        .agg(F.sum("_side").alias("_src"), F.sum(1 - F.col("_side")).alias("_tgt"))
+    target = refined.select(*cols, *PARTITION_COLS).withColumn("_side", F.lit(-1))
+    rows = source.unionByName(target)
+    days = rows.groupBy(*PARTITION_COLS).agg(
+        F.count_if(F.col("_side") == 1).alias("source_rows"),
+        F.count_if(F.col("_side") == -1).alias("target_rows"),
+        F.sum(F.col("_side") * row_hash(cols)).alias("_difference"),
     )
-    return per_row.groupBy(*PARTITION_COLS).agg(
-        F.sum("_src").cast("bigint").alias("source_rows"),
-        F.sum("_tgt").cast("bigint").alias("target_rows"),
-        F.sum(F.greatest(F.col("_src") - F.col("_tgt"), F.lit(0))).cast("bigint").alias("missing_rows"),
-        F.sum(F.greatest(F.col("_tgt") - F.col("_src"), F.lit(0))).cast("bigint").alias("extra_rows"),
+    differ = days.where((F.col("_difference") != 0) | (F.col("source_rows") != F.col("target_rows")))
+
+    def same_day(other: DataFrame) -> Column:
+        return reduce(and_, [F.col(c).eqNullSafe(other[f"_{c}"]) for c in PARTITION_COLS])
+
+    # At most one row per calendar day, so small enough for every task.
+    differ = F.broadcast(differ.select(*[F.col(c).alias(f"_{c}") for c in PARTITION_COLS]))
+    per_row = rows.join(differ, same_day(differ), "left_semi").groupBy(*cols, *PARTITION_COLS).agg(F.sum("_side").alias("_more"))
+    found = per_row.groupBy(*[F.col(c).alias(f"_{c}") for c in PARTITION_COLS]).agg(
+        F.sum(F.greatest(F.col("_more"), F.lit(0))).alias("_missing"),
+        F.sum(F.greatest(-F.col("_more"), F.lit(0))).alias("_extra"),
+    )
+    return days.join(found, same_day(found), "left").select(
+        *PARTITION_COLS,
+        "source_rows",
+        "target_rows",
+        F.coalesce("_missing", F.lit(0)).alias("missing_rows"),
+        F.coalesce("_extra", F.lit(0)).alias("extra_rows"),
     )
 
 

@@ -29,6 +29,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberstar.functions.hashing import row_hash
 from emberstar.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar
 from emberstar.operators.star import build_fact, load_dimension
 from emberstar.plans.refine import refine
@@ -122,7 +123,7 @@ def at_once(step: Callable[[Any], None], tables: Iterable[Any]) -> None:
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """Whether two tables hold the same rows in any order, by their number and the sum of their hashes."""
-    digest = lambda df: tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+    digest = lambda df: tuple(df.agg(F.count(F.lit(1)), F.sum(row_hash(df.columns))).first())
     return digest(a) == digest(b.select(*a.columns))
 
 

@@ -8,7 +8,8 @@ from collections import defaultdict
 
 from emberstar import jobs
 from emberstar.plans.analytics import battalion_peak_load, fact_freshness
-from emberstar.plans.quality import quarantine_summary
+from emberstar.plans.quality import quarantine_summary, reconcile_layers
+from emberstar.plans.refine import refine
 
 DAY = dt.date(2021, 10, 1)
 
@@ -97,6 +98,21 @@ def test_quarantine_lists_values_as_delivered(spark):
     }
 
 
+def test_layers_differ_where_a_row_is_missing_doubled_or_changed(spark):
+    rows = [(1, "2021-10-01", "x", None), (1, "2021-10-01", "x", None), (2, "2021-10-02", "y", None), (3, "2021-10-03", None, "z"), (4, "N/A", "w", None)]
+    columns = "id long, incident_date string, city string, zipcode string"
+    refined = lambda kept: refine(spark.createDataFrame(kept, columns), "incident_date")
+    compare = lambda kept: {tuple(r)[2]: tuple(r)[3:] for r in reconcile_layers(spark.createDataFrame(rows, columns), refined(kept)).collect()}
+    # source rows, refined rows, missing, extra
+    same = {1: (2, 2, 0, 0), 2: (1, 1, 0, 0), 3: (1, 1, 0, 0), None: (1, 1, 0, 0)}
+    assert compare(rows[::-1]) == same
+    assert compare(rows[1:]) == same | {1: (2, 1, 1, 0)}
+    assert compare([*rows, rows[2]]) == same | {2: (1, 2, 0, 1)}
+    # The same values in other columns, and a row that moved to another day.
+    assert compare([*rows[:3], (3, "2021-10-03", "z", None), rows[4]]) == same | {3: (1, 1, 1, 1)}
+    assert compare([*rows[:4], (4, "2021-10-05", "w", None)]) == same | {None: (1, 0, 1, 0), 5: (0, 1, 0, 1)}
+
+
 def test_plain_count_of_freshness(spark, odd_dir):
     """Every incident day of the extract, worked out row by row."""
     rows = jobs.table(spark, odd_dir, "incident_extract").collect()
