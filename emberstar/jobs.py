@@ -43,7 +43,6 @@ from emberstar.plans.stage import (
     TableSpec,
     district_members,
     staged_incidents,
-    upsert_staged,
     with_hash_keys,
 )
 from emberstar.plans.tables import Warehouse
@@ -268,8 +267,7 @@ def replay_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     for day in _file_days(extract):
         batch = staged_incidents(refine(extract.where(F.col("extract_day") == F.lit(day)),
                                         "incident_date", utc_now_seconds()))
-        merged = upsert_staged(warehouse.read("staged_incidents"), batch, "id", match_nulls=True)
-        warehouse.write("staged_incidents", f"day_{day:%Y%m%d}", merged)
+        warehouse.upsert("staged_incidents", f"day_{day:%Y%m%d}", batch, "id", match_nulls=True)
         warehouse.publish(f"day_{day:%Y%m%d}", ["staged_incidents"])
     return warehouse.read("staged_incidents")
 

@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberstar.operators.merge import upsert
 from emberstar.sinks.files import write_partitioned
 
 
@@ -49,6 +51,39 @@ class Warehouse:
                 df.write.option("path", path).saveAsTable(self._name(name, run))
         return self.read(name, run)
 
+    def upsert(self, name: str, run: str, batch: DataFrame, key: str, match_nulls: bool = False, buckets: int = 16) -> DataFrame:
+        """Write the version of ``run``: the published table with ``batch`` upserted by ``key``.
+
+        Rows are kept in ``buckets`` by a hash of their key, a folder each. Only buckets that the
+        batch has keys for are written; the new version takes the others from where they are. The
+        number of buckets is fixed by the first upsert; large tables want as many as there are
+        files of a good size. A table that was last written as a whole is dealt into buckets anew.
+        """
+        if self.has(name, run):
+            return self.read(name, run)
+        stored, published, places = self.read(f"{name}_buckets"), self.read(name), {}
+        if stored is not None:
+            places = dict(stored.collect())
+            buckets = len(places)
+        elif published is not None:
+            batch = upsert(published, batch, key, match_nulls)
+        rows = batch.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+        touched = {row[0] for row in rows.select("_bucket").distinct().collect()}
+        old = [places[b] for b in sorted(touched) if places.get(b)]
+        if old:
+            rows = upsert(self.spark.read.schema(rows.drop("_bucket").schema).parquet(*old), batch, key, match_nulls)
+            rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+        path = f"{self.location}/{name}/{run}-{uuid.uuid4().hex[:8]}"
+        rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+        places = {b: f"{path}/_bucket={b}" if b in touched else places.get(b) for b in range(buckets)}
+        self.write(f"{name}_buckets", run, self.spark.createDataFrame(sorted(places.items()), "bucket int, path string"))
+        folders = [place.removeprefix(f"{self.location}/{name}/") for place in places.values() if place]
+        if not folders:
+            return self.write(name, run, batch)
+        # One relation over the folders of all buckets, old and new.
+        self.spark.sql(f"CREATE VIEW {self._name(name, run)} AS SELECT * FROM parquet.`{self.location}/{name}/{{{','.join(folders)}}}`")
+        return self.read(name, run)
+
     def publish(self, run: str, names: Iterable[str]) -> None:
         """Show readers the versions of ``run``, all of which must be finished.
 
@@ -60,6 +95,11 @@ class Warehouse:
             raise ValueError(f"{run} has not finished {missing}")
         for name in names:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(name)} AS SELECT * FROM {self._name(name, run)}")
+            buckets = f"{name}_buckets"
+            if self.has(buckets, run):
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(buckets)} AS SELECT * FROM {self._name(buckets, run)}")
+            elif self.has(buckets):
+                self.spark.sql(f"DROP VIEW {self._name(buckets)}")
         if not self.is_published(run):
             self.spark.sql(f"CREATE VIEW {self._name('published', run)} AS SELECT '{run}' AS run")
 

@@ -219,10 +219,11 @@ class DailyLoad:
     def _do_stage(self) -> None:
         def stage(t: TableSpec) -> None:
             batch = self._table(f"landing_{t.name}")
-            # A hash key is never NULL, so only other keys need the NULL-safe match.
-            nulls = self.spec.match_nulls and t.key not in {h.name for h in t.hash_keys}
-            before = self.warehouse.read(f"staged_{t.name}")
-            self._write(f"staged_{t.name}", upsert_staged(before, batch, t.key, nulls))
+            if t.key not in {h.name for h in t.hash_keys}:
+                # The details, which grow with every load: only buckets with new keys are written.
+                self.warehouse.upsert(f"staged_{t.name}", self.run_id, batch, t.key, self.spec.match_nulls)
+                return
+            self._write(f"staged_{t.name}", upsert_staged(self.warehouse.read(f"staged_{t.name}"), batch, t.key))
 
         at_once(stage, self.spec.tables)
 
