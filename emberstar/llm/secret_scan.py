@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberstar.llm.tables import unused_name
+from emberstar.llm.tables import stored, unused_name
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,8 @@ class Rule:
 
     Matches are leftmost and do not overlap; those in which ``group`` is shorter than
     ``least`` characters are dropped afterwards. ``needles`` are lower-case strings of which
-    any matching text has one; without needles every text is searched.
+    any matching text has one; without needles every text is searched. A finding is the whole
+    match, or its group ``secret`` if the pattern names one.
     """
 
     kind: str
@@ -44,7 +45,8 @@ class Rule:
         if self.needles and not any(needle in lower for needle in self.needles):
             return []
         found = self.compiled.finditer(text)
-        return [(self.kind, *m.span()) for m in found if m.end(self.group) - m.start(self.group) >= self.least]
+        part = "secret" if "secret" in self.compiled.groupindex else 0
+        return [(self.kind, *m.span(part)) for m in found if m.end(self.group) - m.start(self.group) >= self.least]
 
 
 ASSIGN = Rule(
@@ -59,25 +61,42 @@ ASSIGN = Rule(
 ACCESS = Rule("access", 1, r"AKIA[A-Z0-9]+", least=20, needles=("akia",))
 # Shorter runs can't pass, and a longer run is matched whole either way.
 HEX = Rule("hex", 1, r"[0-9a-f]{24,}", least=24)
-# A key reaches to its END line. One that was cut off has none; then the lines that follow count
-# as long as they look like parts of a key. Line breaks may be escaped, as in JSON.
+# A key is its BEGIN line, then header lines, long runs of key characters and at most two short ones,
+# then its END line; a key that was cut off ends with the text. Anything else, such as a sentence that
+# names both lines, is no part of it. Lines may be escaped, quoted or indented, as in JSON or in code.
+_END = r"-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_GAP = r"""(?:[\s"'>#*,;]|\\[nrt]|\\(?=\s)|\+(?=\s))++"""
 PRIVATE_KEY = Rule(
     "private_key",
-    2,
+    3,
     r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
-    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
-    r"|(?:(?:\s|\\[nr])+(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*"
-    r"|[A-Za-z0-9+/=]{40,}(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]+\Z)?))*)",
+    rf"(?:{_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash):(?:(?!-----END )[^\r\n\\])*+)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=]{{24,}}+)++(?:(?:{_GAP}[A-Za-z0-9+/=]{{1,23}}+){{1,2}}(?=(?:{_GAP})?(?:{_END}|\Z)))?+)?+"
+    rf"(?:(?:{_GAP})?{_END})?",
     needles=("private key",),
 )
+# Both of these start at most once in each run of characters that they may begin with, so that the
+# time they take grows with the length of the text only.
+WEB_TOKEN = Rule(
+    "web_token",
+    2,
+    r"(?<![\w-])(?=[\w-]++\.eyJ[\w-]{10,}+\.[\w-]{10})[\w-]*?\b(?P<secret>eyJ[\w-]{10,}+\.eyJ[\w-]{10,}+\.[\w-]{10,}+)",
+    needles=("eyj",),
+)
+URL_LOGIN = Rule(
+    "url_login",
+    2,
+    r"(?<![a-zA-Z0-9+.-])[0-9+.-]*+(?P<secret>[a-zA-Z][a-zA-Z0-9+.-]*+://[^\s/:@]++:[^\s/:@]++@[^\s/@]++)",
+    needles=("://",),
+)
 RULES = (
     ASSIGN,
     ACCESS,
     HEX,
     PRIVATE_KEY,
     Rule("hosted_token", 1, r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,})", needles=("gh", "xox")),
-    Rule("web_token", 1, r"\beyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,}", needles=("eyj",)),
-    Rule("url_login", 1, r"\b[a-zA-Z][a-zA-Z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@[^\s/@]+", needles=("://",)),
+    WEB_TOKEN,
+    URL_LOGIN,
 )
 
 
@@ -128,9 +147,13 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
 
 
 def findings_by_document(
-    docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text_column: str = "text"
+    docs: DataFrame,
+    ledger: str,
+    rules: tuple[Rule, ...] = RULES,
+    text_column: str = "text",
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """``docs`` with its columns in a struct ``row``, its ``blob_id`` and ``findings``.
+    """``docs`` with its ``columns`` (all by default) in a struct ``row``, its ``blob_id`` and ``findings``.
 
     Findings come from the ledger, for the given rule versions only, ordered by start and then
     by the order of ``rules``. Every row with the same content gets the same findings.
@@ -150,9 +173,10 @@ def findings_by_document(
         .agg(F.transform(F.sort_array(F.collect_list(order)), lambda x: x["finding"]).alias("findings"))
     )
     text = F.coalesce(docs[text_column], F.lit(""))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.sha2(text, 256).alias("blob_id"))
+    carried = [docs[c] for c in docs.columns if columns is None or c in columns]
+    rows = docs.select(F.struct(*carried).alias("row"), F.sha2(text, 256).alias("blob_id"))
     nothing = F.array().cast(FINDINGS)
-    return rows.join(found, "blob_id", "left").withColumn("findings", F.coalesce("findings", nothing))
+    return rows.join(stored(found, "secret-findings"), "blob_id", "left").withColumn("findings", F.coalesce("findings", nothing))
 
 
 def redact(
