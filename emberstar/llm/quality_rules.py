@@ -13,13 +13,14 @@ from emberstar.llm.word_hashes import WHITE_SPACE, hashed, window_hashes, words
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to in is that it for was on are as with be by this at from or an a "
-    "le la les de des du et un une en que qui dans pour par sur au avec est pas "
-    "der die das und von zu mit den dem ein eine ist nicht auf für im sich auch "
-    "el los las del y una se no por con para su al lo como más"
-).split()
+# Frequent function words by language. Texts in other languages are not judged by such words.
+STOP_WORDS_BY_LANGUAGE = {
+    "en": "the of and to in is that it for was on are as with be by this at from or an a",
+    "fr": "le la les de des du et un une en que qui dans pour par sur au avec est pas",
+    "de": "der die das und von zu mit den dem ein eine ist nicht auf für im sich auch",
+    "es": "el los las del y una se no por con para su al lo como más",
+}
+STOP_WORDS = " ".join(STOP_WORDS_BY_LANGUAGE.values()).split()
 
 
 @dataclass(frozen=True)
@@ -45,23 +46,36 @@ BASE = (
 THRESHOLDS = (
     Threshold("word_length", "word_chars / n_words", least=2, most=14),
     Threshold("symbols", "n_symbols / n_words", most=0.5),
-    Threshold("stop_words", "n_stop_words / n_words", least=0.02),
+    Threshold("stop_words", "CASE WHEN stop_words_known THEN n_stop_words / n_words END", least=0.02),
     Threshold("repeated_lines", "n_dup_lines / n_lines", most=0.5),
 )
 
 
-def with_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def stop_words_known(docs: DataFrame, lang_column: str) -> Column:
+    """Whether there is a list for the language, such as ``en`` or ``en-GB``, that a row names."""
+    if lang_column not in docs.columns:
+        return F.lit(False)
+    language = F.lower(F.regexp_extract(docs[lang_column].cast("string"), "^[A-Za-z]+", 0))
+    return F.coalesce(language.isin(*STOP_WORDS_BY_LANGUAGE), F.lit(False))
+
+
+def with_counts(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang"
+) -> DataFrame:
     """``doc_id`` and the counts that thresholds may use, for every whole text.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_stop_words``,
     ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an earlier one) and
     ``n_repeat_words`` (words under eight-word windows that occur twice or more in the text).
+    ``stop_words_known`` is false for texts whose language is not named or has no list.
     """
     text = F.col("text")
     inked = F.translate(text, WHITE_SPACE, "")
     # Each step reads the arrays of the one before several times, so they stay apart in the plan.
-    df = id_and_text(docs, id_column, text_column).select(
+    known = stop_words_known(docs, lang_column).alias("stop_words_known")
+    df = id_and_text(docs, id_column, text_column, known).select(
         "doc_id",
+        "stop_words_known",
         words(text).alias("words"),
         F.length(inked).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -69,6 +83,7 @@ def with_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
     df = df.select(
         "doc_id",
+        "stop_words_known",
         "word_chars",
         "n_symbols",
         F.size("words").cast("long").alias("n_words"),
@@ -105,19 +120,21 @@ def judge_quality(
     thresholds: tuple[Threshold, ...] = THRESHOLDS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    lang_column: str = "lang",
 ) -> DataFrame:
     """The counts of every document, the names of the rules it fails, and the verdict.
 
     ``base_failed`` tells whether a rule of ``base`` fails, ``failed`` lists all failing rules,
     and ``kept`` is true if there are none. A null or empty text has no words and fails. A ratio
-    over nothing fails no rule.
+    over nothing fails no rule. The share of stop words counts only where ``stop_words_known``, so
+    ordinary texts in other languages are kept.
     """
 
     def names(rules: tuple[Threshold, ...]) -> Column:
         found = [F.when(rule.failed(), F.lit(rule.name)) for rule in rules]
         return F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
 
-    counts = with_counts(docs, id_column, text_column)
+    counts = with_counts(docs, id_column, text_column, lang_column)
     judged = counts.select("*", names(base).alias("base_names"), names(thresholds).alias("names"))
     return judged.select(
         *counts.columns,
