@@ -272,9 +272,10 @@ def fit_quality(
         return pd.Series([row.tobytes() for row in both])
 
     # The sample has a fixed bound, so it is sent to the documents.
-    rows = docs.join(F.broadcast(sample), docs[id_column] == sample["id"], "left")
-    features = stored(rows.select("id", "y", packed(docs[text_column], _fields(docs, fields)).alias("x")), "quality-features")
-    found = features.where("y is not null").dropDuplicates(["id"]).orderBy("id").collect()
+    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), _fields(docs, fields).alias("fields"))
+    rows = rows.join(F.broadcast(sample), "id", "left")
+    features = stored(rows.select("id", "y", packed("text", "fields").alias("x")), "quality-features")
+    found = features.where("y is not null").groupBy("id", "y").agg(F.min("x").alias("x")).orderBy("id").collect()
     if not found:
         return None
     others = features.where("y is null").select("x")
@@ -283,10 +284,11 @@ def fit_quality(
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = sum(part(_unpacked(batch.column(0).to_pylist())) for batch in batches if batch.num_rows)
             if np.ndim(total):
-                yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"place": np.arange(len(total), dtype=np.int32), "total": total})
 
-        totals = [np.frombuffer(row["total"]) for row in others.mapInArrow(summed, "total binary").collect()]
-        return np.sum(totals, axis=0) if totals else np.zeros(0)
+        # Executors add up the sums of all tasks, so what comes back does not grow with their number.
+        totals = others.mapInArrow(summed, "place int, total double").groupBy("place").agg(F.sum("total").alias("total"))
+        return np.array([row["total"] for row in sorted(totals.collect())])
 
     return co_train(_unpacked([r["x"] for r in found]), np.array([float(r["y"] > 0.5) for r in found]), pool)
 
