@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one comparable type; direction, repeats and self-links do
     not matter, and links with a null end are ignored. Two steps alternate until nothing
     changes: every node hands its larger neighbours to the smallest neighbour, then its
-    smaller ones. Each step is a grouped minimum joined back, so a node with very many
-    neighbours is pre-aggregated and its join partition can be split. The number of rounds
+    smaller ones. Each step is a grouped minimum, written and then joined back, so a node with very
+    many neighbours is pre-aggregated and Spark can split its part of the join. The number of rounds
     grows with the logarithm of the graph, not with the length of its paths. Each round is
     written to the shared checkpoint folder.
     """
@@ -43,7 +43,7 @@ def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     if larger:
         ends = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
     smallest = ends.groupBy("node").agg(F.min("root").alias("low"))
-    smallest = smallest.select("node", F.least("node", "low").alias("low"))
+    smallest = stored(smallest.select("node", F.least("node", "low").alias("low")), "smallest-neighbours")
     moved = ends.join(smallest, "node")
     if larger:
         moved = moved.where(F.col("root") > F.col("node")).select(F.col("root").alias("node"), F.col("low").alias("root"))

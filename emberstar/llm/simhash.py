@@ -154,6 +154,8 @@ def near_duplicates(
         F.coalesce("root", "simhash").alias("component"),
         F.coalesce("component_id", "low_id").alias("component_id"),
     )
+    # Written first, so that Spark can split the rows of a fingerprint that very many documents share.
+    groups = stored(groups, "simhash-groups")
     return rows.join(groups, "simhash").select("doc_id", "simhash", "text_hash", "component_id", "component")
 
 
