@@ -80,7 +80,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, found through a new ledger of scanned contents."""
     docs, ledger = documents(spark, folder).select("doc_id", "text"), scratch_path(spark, "secret-ledger")
     secret_scan.update_ledger(docs, ledger)
-    found = secret_scan.findings_by_document(docs, ledger)
+    found = secret_scan.findings_by_document(docs, ledger, columns=("doc_id",))
     base = ("assign", "access", "hex")
     of_kind = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
     return found.select(
@@ -151,7 +151,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     judged = quality_rules.judge_quality(documents(spark, folder))
     first = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
-    return judged.select(*first, "n_stop_words", "n_lines", "failed")
+    return judged.select(*first, "n_stop_words", "stop_words_known", "n_lines", "failed")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
