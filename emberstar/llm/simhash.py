@@ -124,7 +124,10 @@ def near_pairs(prints: DataFrame, distance: int = 4, chain: int = 2) -> DataFram
         masks = F.array(*[F.lit(_signed(ring.mask(s, length))) for s in range(ring.segments)])
         part = differing.bitwiseAND(F.get(masks, F.col("start")))
         within = (F.bit_count(part) <= ring.budget(length)) & within
-    return left.join(right, ["start", "part"]).where((F.col("a") < F.col("b")) & within).select("a", "b").distinct()
+    # Both sides have many rows for each fingerprint, which Spark's estimate leaves out: without the
+    # hint it may take one for small and collect it on the driver.
+    met = left.join(right.hint("merge"), ["start", "part"])
+    return met.where((F.col("a") < F.col("b")) & within).select("a", "b").distinct()
 
 
 def near_duplicates(
