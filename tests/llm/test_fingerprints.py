@@ -120,6 +120,11 @@ def test_segment_chains_lose_no_pair(spark, chain):
     assert found == wanted and len(wanted) > 100
 
 
+def test_varied_fingerprints_are_not_collected_for_a_broadcast(spark):
+    plan = simhash.near_pairs(spark.range(10).withColumnRenamed("id", "simhash"))._jdf.queryExecution().executedPlan()
+    assert "SortMergeJoin" in plan.toString() and "Broadcast" not in plan.toString()
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     groups = simhash.near_duplicates(odd_docs)
     kept = simhash.keep_one_of_each(odd_docs)
