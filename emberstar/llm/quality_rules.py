@@ -25,7 +25,10 @@ STOP_WORDS = " ".join(STOP_WORDS_BY_LANGUAGE.values()).split()
 
 @dataclass(frozen=True)
 class Threshold:
-    """A document fails if ``value``, a SQL expression over its counts, is outside the bounds."""
+    """A document fails if ``value``, a SQL expression over its counts, is outside the bounds.
+
+    A null value fails no rule. Ratios are written with ``try_divide``, as texts may have no words.
+    """
 
     name: str
     value: str
@@ -44,10 +47,10 @@ BASE = (
     Threshold("repeated_words", "100 * n_repeat_words - 30 * n_words", most=0),
 )
 THRESHOLDS = (
-    Threshold("word_length", "word_chars / n_words", least=2, most=14),
-    Threshold("symbols", "n_symbols / n_words", most=0.5),
-    Threshold("stop_words", "CASE WHEN stop_words_known THEN n_stop_words / n_words END", least=0.02),
-    Threshold("repeated_lines", "n_dup_lines / n_lines", most=0.5),
+    Threshold("word_length", "try_divide(word_chars, n_words)", least=2, most=14),
+    Threshold("symbols", "try_divide(n_symbols, n_words)", most=0.5),
+    Threshold("stop_words", "CASE WHEN stop_words_known THEN try_divide(n_stop_words, n_words) END", least=0.02),
+    Threshold("repeated_lines", "try_divide(n_dup_lines, n_lines)", most=0.5),
 )
 
 
