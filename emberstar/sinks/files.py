@@ -48,7 +48,7 @@ def write_partitioned(
 
     ``mode='static'`` replaces the whole dataset; ``'dynamic'`` replaces only
     the partitions present in ``df``; ``'append'`` adds files and keeps every
-    existing row. Rows are rebalanced on the partition columns first, so each
+    existing row. Rows are rebalanced first (``clustered_for_write``), so each
     partition is written by few tasks into few files, while adaptive execution
     splits an oversized partition instead of sending it to one task. NULL
     partition values go to the default partition.
@@ -77,17 +77,20 @@ def write_partitioned(
 
 
 def clustered_for_write(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rebalance rows on the partition columns before a partitioned write.
-
-    Each output partition then comes from few tasks, so it is written as few
-    files. The task count is the cluster's default parallelism, which spreads
-    many small partitions (one per day) over every core; adaptive execution
-    still splits a partition that outgrows the advisory size, so a hot day
-    never lands in one task. Run the write inside ``partition_write_scope``.
+    """Rebalance rows on all partition columns but the last before a partitioned write.
+
+    With one folder per day, a month's days thus come from few tasks, so that
+    each is written as few files and a task makes few folders. The task count
+    is ``spark.sql.shuffle.partitions``, and at least one per core: adaptive
+    execution splits a task that outgrows the advisory size, and every part of
+    it writes a file for each of its days, so few large tasks would multiply
+    the files. Run the write inside ``partition_write_scope``.
     """
     if not cols:
         return df
-    return df.hint("rebalance", df.sparkSession.sparkContext.defaultParallelism, *cols)
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.hint("rebalance", tasks, *(cols[:-1] or cols))
 
 
 @contextmanager
