@@ -69,13 +69,15 @@ def stream_refine(
 
     The file sink appends each micro-batch into the year/month/day partitions
     (NULL parts to the default partition) and records committed files in its
-    own log, so after a restart no row is lost or written twice. Read the
-    output with ``spark.read.parquet(refined_path)``.
+    own log, so after a restart no row is lost or written twice. The rows of a
+    day come together first, so a micro-batch adds one file to each of its days.
+    Read the output with ``spark.read.parquet(refined_path)``.
     """
     stream = read_extract_stream(spark, landing, files_per_batch=files_per_batch)
     refined = refine(stream, date_col, load_time_col=micro_batch_time())
     writer = (
-        refined.writeStream.format("parquet")
+        refined.repartition(*PARTITION_COLS)
+        .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", refined_path)
         .partitionBy(*PARTITION_COLS)

@@ -162,3 +162,11 @@ def test_staging_is_the_same_however_files_are_cut_into_batches(spark, tmp_path)
     assert found[0] == found[1] == found[2]
     ids = [r.id for r in staged.collect()]
     assert sorted(ids, key=str) == [1, 1, 4, None, None]
+
+
+def test_a_batch_adds_one_file_to_each_day(spark, tmp_path):
+    columns = [F.lit("2020-01-01" if f.name == "incident_date" else None).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA]
+    spark.range(4).repartition(2).select(*columns).write.parquet(f"{tmp_path}/landing")
+    es.stream_refine(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint", files_per_batch=2)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 4
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == 1
