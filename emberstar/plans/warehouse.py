@@ -7,7 +7,8 @@ Steps, in order (each writes its tables as versions of a ``Warehouse``):
 * ``stage``: the staged tables, each batch upserted by its key;
 * ``dim_battalion``, ``dim_district``: dimensions with surrogate keys;
 * ``calendar``: the date dimension, only when none exists yet;
-* ``fact``: the fact table, rebuilt from the staged tables.
+* ``fact``: the fact table, made of the staged tables. After an earlier load only the rows of
+  the batch's incidents are made anew, since members keep their keys.
 
 The tables, dimensions and fact named here are those of ``LoadSpec``'s defaults;
 a spec of one's own loads extracts of another shape.
@@ -253,8 +254,12 @@ class DailyLoad:
             views = {name: self._table(name) for name in names} | {"dim_date": calendar}
             self._write("fact", sql_transform(self.spark, views, self.spec.fact_query))
             return
+        # One load published all that the fact is made of, or none did: then only this batch is new.
+        sources = ["fact", "staged_incidents", *self.dimensions]
+        by_id = self.spec.match_nulls and any(t.name == "incidents" and t.key == "id" for t in self.spec.tables)
+        only_batch = by_id and len({self.warehouse.published_run(name) for name in sources}) == 1
         fact = build_fact(
-            self._table("staged_incidents"),
+            self._table("landing_incidents" if only_batch else "staged_incidents"),
             self._table("dim_battalion"),
             self._table("dim_district"),
             calendar,
@@ -263,7 +268,10 @@ class DailyLoad:
             # every upsert keeps target and batch rows with disjoint ids.
             drop_repeats=not self.spec.match_nulls,
         )
-        self._write("fact", fact)
+        if only_batch:
+            self.warehouse.upsert("fact", self.run_id, fact, "id", match_nulls=True)
+        else:
+            self._write("fact", fact)
 
 
 def load_warehouse(

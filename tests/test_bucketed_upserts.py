@@ -57,3 +57,21 @@ def test_a_table_written_as_a_whole_in_between(spark, warehouse):
     warehouse.publish("b", ["incidents"])
     found = load(warehouse, "c", spark.createDataFrame([(3, "z")], COLUMNS))
     assert sorted(map(tuple, found.collect())) == [(2, "y"), (3, "z")]
+
+
+def test_an_upsert_writes_only_its_batch(spark, warehouse, tmp_path):
+    load(warehouse, "a", spark.createDataFrame([(i, "old") for i in range(200)], COLUMNS))
+    found = load(warehouse, "b", spark.createDataFrame([(i, "new") for i in range(50)], COLUMNS))
+    assert Counter(r["note"] for r in found.collect()) == {"old": 150, "new": 50}
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/incidents").count() == 250
+
+
+def test_a_table_of_many_folders_is_written_as_a_whole(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("emberstar.plans.tables.MOST_FOLDERS", 2)
+    for i, run in enumerate("abcd"):
+        rows = spark.createDataFrame([(i, run), (100, run)], COLUMNS)
+        found = load(warehouse, run, rows)
+        assert sorted(map(tuple, found.collect())) == [*enumerate("abcd"[: i + 1]), (100, run)]
+        warehouse.append("log", run, rows)
+        warehouse.publish(run, ["log"])
+        assert warehouse.read("log").count() == 2 * (i + 1)
