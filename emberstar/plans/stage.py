@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from emberstar.functions.hashing import hash_expr
 from emberstar.operators.columns import choose_columns, conform_schema
-from emberstar.operators.merge import latest_per_key, upsert
+from emberstar.operators.merge import upsert
 from emberstar.schema import (
     BATTALION_ATTRS,
     BATTALION_KEY,
@@ -123,16 +123,20 @@ def with_hash_keys(df: DataFrame, null_safe: bool = False) -> DataFrame:
     )
 
 
-def staged_incidents(refined: DataFrame, with_day: bool = False) -> DataFrame:
+def staged_deliveries(refined: DataFrame) -> DataFrame:
+    """Every refined row as staged, repeats included, with the day of its file."""
+    schema = StructType([*STAGED_SCHEMA.fields, StructField("extract_day", DateType())])
+    return conform_schema(with_hash_keys(refined), schema, date_cols=("incident_date",))
+
+
+def staged_incidents(refined: DataFrame) -> DataFrame:
     """The staged incident batch: hash keys in place of the five attributes, distinct rows.
 
     Columns follow the staged table's declared order and types (the incident
     date becomes a timestamp by the date rule); corrections of one id stay
-    separate rows while exact copies collapse. ``with_day`` adds the day of the file.
+    separate rows while exact copies collapse.
     """
-    keyed = with_hash_keys(refined)
-    schema = StructType([*STAGED_SCHEMA.fields, StructField("extract_day", DateType())]) if with_day else STAGED_SCHEMA
-    return conform_schema(keyed, schema, date_cols=("incident_date",)).distinct()
+    return conform_schema(with_hash_keys(refined), STAGED_SCHEMA, date_cols=("incident_date",)).distinct()
 
 
 def battalion_members(refined: DataFrame) -> DataFrame:
@@ -159,14 +163,31 @@ def upsert_staged(
     return upsert(staged, batch, key, match_nulls=match_nulls)
 
 
-def current_staging(deliveries: DataFrame) -> DataFrame:
-    """The staged table that day-by-day upserts of ``deliveries`` end in.
+def current_staging_sql(deliveries: str) -> str:
+    """SQL for the staged table that day-by-day upserts of the table ``deliveries`` end in.
 
     ``deliveries`` are staged rows with the day of their file. Each id keeps the distinct rows of
     its latest day, rows without an id being one group. A row that several files of its day
     deliver is kept once, with its latest load time. ``extract_day`` stays.
     """
-    latest = latest_per_key(deliveries, "id", "extract_day", match_nulls=True)
-    columns = [*STAGED_SCHEMA.fieldNames(), "extract_day"]
-    rows = latest.groupBy(*[c for c in columns if c != "date_load"]).agg(F.max("date_load").alias("date_load"))
-    return rows.select(*columns)
+    values = [c for c in STAGED_SCHEMA.fieldNames() if c not in ("id", "date_load")]
+    columns = ["_key.id AS id", *values, "max(date_load) AS date_load", "_key.extract_day AS extract_day"]
+    order = [*STAGED_SCHEMA.fieldNames(), "extract_day"]
+    # Id and day in one struct: nulls inside it are equal, and rows that were joined by it are grouped
+    # where they are. There is a key for nearly every row, which Spark's estimate leaves out: without
+    # the hint it may take the keys for few and collect them on the driver.
+    return f"""
+        SELECT {", ".join(order)} FROM (
+            SELECT /*+ MERGE(latest) */ {", ".join(columns)}
+            FROM (SELECT struct(id, extract_day) AS _key, * EXCEPT (id, extract_day) FROM {deliveries})
+            LEFT SEMI JOIN (
+                SELECT struct(id, max(extract_day) AS extract_day) AS _last FROM {deliveries} GROUP BY id
+            ) latest ON _key = _last
+            GROUP BY _key, {", ".join(values)}
+        )
+    """
+
+
+def current_staging(deliveries: DataFrame) -> DataFrame:
+    """The rows of ``current_staging_sql`` for a DataFrame of deliveries."""
+    return deliveries.sparkSession.sql(current_staging_sql("{deliveries}"), deliveries=deliveries)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from emberstar.functions.text import fold_text
 from emberstar.operators.merge import latest_per_key
 from emberstar.plans.refine import refine
-from emberstar.plans.stage import current_staging, staged_incidents
+from emberstar.plans.stage import current_staging_sql, staged_deliveries
 from emberstar.plans.tables import Warehouse
 from emberstar.schema import EXTRACT_SCHEMA, PARTITION_COLS
 
@@ -192,8 +192,9 @@ def stream_upsert_staging(
 ):
     """Keep the table ``staged_incidents`` of ``warehouse`` current while extract files land.
 
-    Each micro-batch merges its staged rows into the table and publishes the result as a whole,
-    so a reader always finds the state after some batch. Each row keeps the day of its file, and
+    Each micro-batch adds its staged rows to the table ``streamed_incidents``, of which
+    ``staged_incidents`` is a view, and publishes both together, so a reader always finds the state
+    after some batch, and no batch writes the rows of earlier ones again. Each row keeps the day of its file, and
     the latest day of an id wins, so the rows do not depend on how files are cut into batches or
     on the order in which they arrive. A batch that is run again after a failure finds its own
     version and changes nothing.
@@ -203,10 +204,13 @@ def stream_upsert_staging(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tables, run = Warehouse(batch.sparkSession, warehouse.database, warehouse.location), f"batch_{batch_id}"
         refined = refine(batch, "incident_date", load_time_col=micro_batch_time())
-        rows, before = staged_incidents(refined, with_day=True), tables.read("staged_incidents")
         if not tables.is_published(run):
-            tables.write("staged_incidents", run, current_staging(rows if before is None else before.unionByName(rows)))
-            tables.publish(run, ["staged_incidents"])
+            rows, before = staged_deliveries(refined), tables.read("staged_incidents")
+            if before is not None and not tables.has("streamed_incidents"):
+                rows = before.unionByName(rows)
+            tables.append("streamed_incidents", run, rows)
+            tables.define("staged_incidents", run, current_staging_sql(tables.sql_name("streamed_incidents", run)))
+            tables.publish(run, ["streamed_incidents", "staged_incidents"])
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _run(writer, available_now, timeout_s)

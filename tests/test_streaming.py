@@ -164,6 +164,16 @@ def test_staging_is_the_same_however_files_are_cut_into_batches(spark, tmp_path)
     assert sorted(ids, key=str) == [1, 1, 4, None, None]
 
 
+def test_a_micro_batch_writes_only_its_own_rows(spark, tmp_path):
+    for i, day in enumerate((DAY1, DAY2, DAY3)):
+        rows = spark.createDataFrame([_row(day, i, "2021-09-30T00:00:00", None, "North")], EXTRACT_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    warehouse = _warehouse(spark, f"{tmp_path}/staged")
+    es.stream_upsert_staging(f"{tmp_path}/landing", warehouse, f"{tmp_path}/checkpoint", files_per_batch=1)
+    assert warehouse.read("staged_incidents").count() == 3
+    assert spark.read.schema("id long").option("recursiveFileLookup", "true").parquet(f"{tmp_path}/staged").count() == 3
+
+
 def test_a_batch_adds_one_file_to_each_day(spark, tmp_path):
     columns = [F.lit("2020-01-01" if f.name == "incident_date" else None).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA]
     spark.range(4).repartition(2).select(*columns).write.parquet(f"{tmp_path}/landing")
