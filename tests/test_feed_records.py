@@ -35,3 +35,13 @@ def test_columns_come_from_readable_files_and_scalars_stay_text(spark, tmp_path)
     }
     assert sorted((r["id"] or "", r["zip"] or "") for r in records.collect()) == [("", "01"), ("7", "")]
     assert [r["file"].rsplit("/", 1)[1] for r in unreadable.collect()] == ["b.json"]
+
+
+def test_files_are_opened_once(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"id": 7}, {"id": 8}]')
+    (tmp_path / "b.json").write_text('[{"id": 9')
+    records, unreadable = scan_json_records(spark, str(tmp_path))
+    for name in ("a.json", "b.json"):
+        (tmp_path / name).unlink()
+    assert sorted(r["id"] for r in records.collect()) == ["7", "8"]
+    assert [r["file"].rsplit("/", 1)[1] for r in unreadable.collect()] == ["b.json"]
