@@ -23,8 +23,13 @@ def incident_timestamp(c: Column | str) -> Column:
     and be a real date (so 2019-02-29 fails); otherwise the result is NULL. A
     column that already holds dates or timestamps is converted as is.
     """
-    text = trim_space(_col(c).cast("string"))
-    return F.when(text.rlike(INCIDENT_DATE_PATTERN), text.try_cast("timestamp_ntz"))
+
+    def parsed(text: Column) -> Column:
+        return F.when(text.rlike(INCIDENT_DATE_PATTERN), text.try_cast("timestamp_ntz"))
+
+    # Nearly all texts are usable as delivered, so the costly trimming is left to the others.
+    text = _col(c).cast("string")
+    return F.coalesce(parsed(text), parsed(trim_space(text)))
 
 
 def date_parts(ts: Column) -> dict[str, Column]:

@@ -95,20 +95,24 @@ def clustered_for_write(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def partition_write_scope(spark: SparkSession):
-    """Keep a partitioned write's rebalance at full parallelism.
+    """Keep a partitioned write's rebalance at full parallelism, and its wide rows in compiled code.
 
     Writing one folder per day costs a fixed amount per file, so the tasks
     that write them should not be merged into a few by adaptive coalescing;
-    splitting oversized partitions stays on. The setting is restored after
-    the write.
+    splitting oversized partitions stays on. The code that Spark generates for a row
+    of many columns may be too long for the JVM to compile (8,000 bytes); with the limit
+    set, Spark runs such steps one by one in shorter methods. The settings are restored
+    after the write.
     """
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "8000"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

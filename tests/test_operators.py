@@ -199,3 +199,9 @@ def test_split_tables_hashes_before_projecting(spark):
         split_tables(df, [TableSpec(name="bad", key="", include=("id",))])
     with pytest.raises(ValueError):
         split_tables(df, [TableSpec(name="bad", key="id", include=("nope",), hash_keys=(HashSpec("k", ("id",)),))])
+
+
+def test_dates_before_a_unicode_line_break_are_read(spark):
+    texts = ["2021-10-01\u2028", "\u00a02021-10-01", "2021-10-01\n", "2021-10-01"]
+    rows = spark.createDataFrame([(t,) for t in texts], "s string").select(incident_timestamp("s")).collect()
+    assert [r[0] for r in rows] == [dt.datetime(2021, 10, 1)] * 4

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberstar.plans.refine import refine
-from emberstar.sinks.files import reads_path, write_partitioned
+from emberstar.sinks.files import partition_write_scope, reads_path, write_partitioned
 from emberstar.sinks.tables import append_table, replace_table
 from emberstar.sources.files import scan_parquet
 from emberstar.sources.tables import discover_partitions, register_dataset
@@ -113,3 +113,11 @@ def test_registered_csv_files_keep_header_names_and_codes(spark, tmp_path):
     )
     assert spark.table("raw_csv_rows").where("id = 2").select("station").first().station == "1"
     assert typed.schema["id"].dataType.simpleString() == "int"
+
+
+def test_wide_rows_are_written_by_code_that_the_jvm_compiles(spark):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    with partition_write_scope(spark):
+        assert int(spark.conf.get(key)) <= 8000
+    assert spark.conf.get(key) == before
