@@ -57,7 +57,7 @@ from emberstar.schema import (
     DISTRICT_KEY,
     STAGED_SCHEMA,
 )
-from emberstar.session import scratch_path, utc_now_seconds
+from emberstar.session import scratch_path, shuffles_removed_after_use, utc_now_seconds
 from emberstar.sources.feed import feed_records, split_feed_pages
 from emberstar.sources.tables import register_dataset
 
@@ -270,7 +270,8 @@ def replay_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     for day in _file_days(extract):
         batch = staged_incidents(refine(extract.where(F.col("extract_day") == F.lit(day)),
                                         "incident_date", utc_now_seconds()))
-        warehouse.upsert("staged_incidents", f"day_{day:%Y%m%d}", batch, "id", match_nulls=True)
+        with shuffles_removed_after_use(spark):
+            warehouse.upsert("staged_incidents", f"day_{day:%Y%m%d}", batch, "id", match_nulls=True)
         warehouse.publish(f"day_{day:%Y%m%d}", ["staged_incidents"])
     return warehouse.read("staged_incidents")
 

@@ -52,7 +52,7 @@ from emberstar.schema import (
     DISTRICT_KEY,
     PARTITION_COLS,
 )
-from emberstar.session import whole_seconds
+from emberstar.session import shuffles_removed_after_use, whole_seconds
 
 
 @dataclass(frozen=True)
@@ -173,18 +173,19 @@ class DailyLoad:
         if self.raw.isEmpty():
             # Nothing landed: keep every published table as it is.
             return self.warehouse.read("fact")
-        self._check_input()
-        if self.warehouse.is_published(self.run_id):
-            return self.warehouse.read("fact")
-        for step in self.spec.steps:
-            if step in self.dimensions:
-                # All dimensions at once, unless the run is to stop between them.
-                names = [step] if until in self.dimensions else list(self.dimensions)
-                at_once(self._do_dimension, [self.dimensions[name] for name in names])
-            else:
-                getattr(self, f"_do_{step}")()
-            if step == until:
-                return None
+        with shuffles_removed_after_use(self.spark):
+            self._check_input()
+            if self.warehouse.is_published(self.run_id):
+                return self.warehouse.read("fact")
+            for step in self.spec.steps:
+                if step in self.dimensions:
+                    # All dimensions at once, unless the run is to stop between them.
+                    names = [step] if until in self.dimensions else list(self.dimensions)
+                    at_once(self._do_dimension, [self.dimensions[name] for name in names])
+                else:
+                    getattr(self, f"_do_{step}")()
+                if step == until:
+                    return None
         self.warehouse.publish(self.run_id, [t for t in self.tables if self.warehouse.has(t, self.run_id)])
         return self.warehouse.read("fact")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -35,6 +37,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/emberstar/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]):
+    """Apply session settings inside the block and restore the earlier ones after it."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffles_removed_after_use(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, each query's shuffle files go once the query has ended.
+
+    Spark otherwise keeps them until the driver collects garbage, so that many loads in one
+    session fill the executors' disks with the shuffled rows of all of them.
+    """
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def utc_now_seconds() -> datetime:
     """The current UTC time without zone, truncated to whole seconds."""
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberstar.session import session_settings
+
 
 def _qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and without ``..``, as Spark itself would name it."""
@@ -93,8 +95,7 @@ def clustered_for_write(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", tasks, *(cols[:-1] or cols))
 
 
-@contextmanager
-def partition_write_scope(spark: SparkSession):
+def partition_write_scope(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep a partitioned write's rebalance at full parallelism, and its wide rows in compiled code.
 
     Writing one folder per day costs a fixed amount per file, so the tasks
@@ -104,15 +105,6 @@ def partition_write_scope(spark: SparkSession):
     set, Spark runs such steps one by one in shorter methods. The settings are restored
     after the write.
     """
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "8000"}
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return session_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "8000"}
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from hashlib import md5
 
@@ -38,6 +39,23 @@ def test_keys_follow_the_day_that_first_delivered_a_member(spark, tmp_path):
     assert found == {(1, wanted["B03"]), (2, wanted["B01"]), (3, wanted["B02"]), (4, wanted["B00"]), (None, wanted["B00"])}
 
 
+def shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+    return {block.name() for block in map(blocks.apply, range(blocks.size())) if block.isShuffle()}
+
+
+def test_a_load_leaves_no_shuffled_rows_on_disk(spark, tmp_path):
+    warehouse = Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path))
+    rows, before = extract(spark, [(i, "B01", "01", "2021-10-01") for i in range(50)]), shuffle_files(spark)
+    fact = DailyLoad(spark, rows, warehouse, dt.datetime(2021, 10, 1), keep_refined=False).run()
+    # Spark removes the files in the background.
+    end = time.time() + 10
+    while (left := shuffle_files(spark) - before) and time.time() < end:
+        time.sleep(0.1)
+    assert not left
+    assert fact.count() == 50
+
+
 def test_feed_star_schema_matches_plain_keys(spark, odd_dir):
     """Every fact row worked out from the feed's records, keys numbered by their hashes."""
     records = [r.asDict() for r in jobs.ingest_api_feed(spark, odd_dir).collect()]
